@@ -105,7 +105,7 @@ def dau_index_route(rows: DataFrame, prefix: str = INDEX_PREFIX,
 
 def daily_device_counts(start_logs: DataFrame) -> DataFrame:
     """Distinct devices per day: ``dt, devices``."""
-    return (start_logs.groupBy("dt", "mid").agg()
+    return (start_logs.select("dt", "mid").distinct()
             .groupBy("dt").agg(F.count(F.lit(1)).alias("devices")))
 
 
