@@ -10,6 +10,8 @@ from .conftest import tables
 JSON_COLUMNS = {
     "canal_route": ["value"],
     "maxwell_route": ["value"],
+    "canal_resume_from_ledger": ["value"],
+    "maxwell_resume_from_ledger": ["value"],
     "cdc_table_snapshot": ["row_json"],
 }
 
