@@ -18,15 +18,22 @@ from pyspark.sql import functions as F
 from tidepool.operators import cdc, dau, dims, docs, logs, offsets, orders
 from tidepool.sources.jdbc import rows_as_json
 from tidepool.sources.tables import read_table, table_path
-from tidepool.sources.topics import distinct_records, from_positions, read_records
+from tidepool.sources.topics import (distinct_records, first_records, from_positions,
+                                     read_records)
 
 LOG_TABLE = "log_records"
 CANAL_TABLE = "canal_records"
 MAXWELL_TABLE = "maxwell_records"
 
 
-def _records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_records(spark, table_path(tables_dir, name))
+def _records(spark: SparkSession, tables_dir: str, name: str,
+             spread_out: bool = True) -> DataFrame:
+    return read_records(spark, table_path(tables_dir, name), spread_out)
+
+
+def _distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The records of a topic table, copies removed."""
+    return distinct_records(_records(spark, tables_dir, name, spread_out=False))
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,23 +44,24 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offset_ledger")
 
 
-def _resumed(spark: SparkSession, tables_dir: str, name: str, group: str) -> DataFrame:
+def _resumed(spark: SparkSession, tables_dir: str, name: str, group: str,
+             spread_out: bool = True) -> DataFrame:
     topic = offsets.GROUP_TOPICS[group]
     positions = offsets.ledger_lookup(_ledger(spark, tables_dir), group, topic)
-    return from_positions(_records(spark, tables_dir, name), positions)
+    return from_positions(_records(spark, tables_dir, name, spread_out), positions)
 
 
 # App logs ------------------------------------------------------------------
 
 def log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted app logs with the topic each is published to."""
-    split = logs.split_logs(distinct_records(_logs(spark, tables_dir)))
+    split = logs.split_logs(_distinct(spark, tables_dir, LOG_TABLE))
     return split.select("partition", "offset", "topic", "value")
 
 
 def log_archive_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily archive: one line per accepted log, by UTC arrival day."""
-    accepted = logs.split_logs(distinct_records(_logs(spark, tables_dir)))
+    accepted = logs.split_logs(_distinct(spark, tables_dir, LOG_TABLE))
     return logs.archive_lines(accepted)
 
 
@@ -66,8 +74,8 @@ def dau_reject_quarantine(spark: SparkSession, tables_dir: str, tz: str = "UTC")
 
 def stream_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` distinct app-log records in partition, offset order."""
-    recs = _logs(spark, tables_dir).select("partition", "offset", "timestamp", "value")
-    return recs.distinct().orderBy("partition", "offset").limit(n)
+    recs = _records(spark, tables_dir, LOG_TABLE, spread_out=False)
+    return first_records(recs.select("partition", "offset", "timestamp", "value"), n)
 
 
 # Daily active devices ------------------------------------------------------
@@ -168,27 +176,27 @@ MAXWELL_OUT = ["partition", "offset", "topic", "key", "value", "type"]
 
 def canal_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canal rows routed to per-table topics."""
-    recs = distinct_records(_records(spark, tables_dir, CANAL_TABLE))
+    recs = _distinct(spark, tables_dir, CANAL_TABLE)
     return cdc.canal_routed(recs).select(*CANAL_OUT)
 
 
 def maxwell_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maxwell rows routed to per-table topics."""
-    recs = distinct_records(_records(spark, tables_dir, MAXWELL_TABLE))
+    recs = _distinct(spark, tables_dir, MAXWELL_TABLE)
     return cdc.maxwell_routed(recs).select(*MAXWELL_OUT)
 
 
 def canal_resume_from_ledger(spark: SparkSession, tables_dir: str,
                              group: str = "canal_router") -> DataFrame:
     """Canal routing from the group's stored positions onward."""
-    recs = distinct_records(_resumed(spark, tables_dir, CANAL_TABLE, group))
+    recs = distinct_records(_resumed(spark, tables_dir, CANAL_TABLE, group, False))
     return cdc.canal_routed(recs).select(*CANAL_OUT)
 
 
 def maxwell_resume_from_ledger(spark: SparkSession, tables_dir: str,
                                group: str = "maxwell_router") -> DataFrame:
     """Maxwell routing from the group's stored positions onward."""
-    recs = distinct_records(_resumed(spark, tables_dir, MAXWELL_TABLE, group))
+    recs = distinct_records(_resumed(spark, tables_dir, MAXWELL_TABLE, group, False))
     return cdc.maxwell_routed(recs).select(*MAXWELL_OUT)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tidepool.operators.joins import join_small
+from tidepool.operators.joins import BROADCAST_MAX_ROWS, join_small
 
 RECORD_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -27,16 +27,22 @@ RECORD_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 
-RECORD_KEY = ["topic", "partition", "offset"]
+# Partition first: sorts on the key compare numbers before the (constant) topic.
+RECORD_KEY = ["partition", "offset", "topic"]
 
 # Most partitions one topic is expected to have; positions are broadcast
 # below this bound and shuffled above it.
 MAX_TOPIC_PARTITIONS = 100_000
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Stored records of a topic, as a batch record frame."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
+def read_records(spark: SparkSession, path: str, spread_out: bool = True) -> DataFrame:
+    """Stored records of a topic, as a batch record frame.
+
+    ``spread_out=False`` leaves the scan's splits as they are, for plans
+    whose first step is a shuffle anyway (such as removing copies).
+    """
+    df = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(df) if spread_out else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -94,6 +100,23 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def first_records(records: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` distinct records in ``(partition, offset)`` order.
+
+    Only the narrow record keys are shuffled to find the first ``n`` (copies
+    collapse on the map side and each task hands on at most ``n`` keys); the
+    full records are then picked with a broadcast semi join on those ``n``
+    keys, so the payload of the rest of the topic never moves.
+    """
+    pos = ["partition", "offset"]
+    keys = records.select(*pos).distinct().orderBy(*pos).limit(n)
+    # The limit bounds the keys at n rows, so no count is needed to prove it.
+    if n <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+    picked = records.join(keys, pos, "left_semi")
+    return picked.dropDuplicates(pos).orderBy(*pos)
+
+
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after stored positions.
 
