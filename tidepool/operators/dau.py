@@ -21,6 +21,9 @@ from tidepool.functions.time import day_text, hour_text, in_range
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts"]
 ARRIVAL_ORDER = ["timestamp", "offset", "partition"]
+# The arrival order of a stored row, kept beside it so that a later batch
+# can tell whether its candidate arrived before the stored one.
+ARRIVAL_COLUMNS = ["arrival_ts", "arrival_offset", "arrival_partition"]
 INDEX_PREFIX = "dau_info_"
 
 
@@ -75,32 +78,41 @@ def start_log_rejects(parsed: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str],
-                  columns: list[str]) -> DataFrame:
+                  columns: list[str], order_as: list[str] | None = None) -> DataFrame:
     """For each key, the row that is smallest in ``order``.
 
     ``order`` must make rows unique within a key, up to identical copies.
     Planned as a partial aggregate before the shuffle and a final one after
-    it, so a hot key is reduced on the map side.
+    it, so a hot key is reduced on the map side. With ``order_as``, the
+    winner's ``order`` columns are kept under those names.
     """
     rest = [c for c in columns if c not in keys]
     winner = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
+    kept = [F.col(f"_w.{c}").alias(a) for c, a in zip(order, order_as or [])]
     return df.groupBy(*keys).agg(winner).select(
-        *keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
+        *keys, *[F.col(f"_w.{c}").alias(c) for c in rest], *kept)
 
 
-def first_launch_per_day(start_logs: DataFrame) -> DataFrame:
-    """One row per ``(dt, mid)``: the device's first start log to arrive."""
+def first_launch_per_day(start_logs: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """One row per ``(dt, mid)``: the device's first start log to arrive.
+
+    ``with_arrival`` keeps the winner's arrival order as
+    :data:`ARRIVAL_COLUMNS`, for sinks that merge batches by it.
+    """
     rows = first_per_key(start_logs, ["dt", "mid"], ARRIVAL_ORDER,
-                         ["uid", "ar", "ch", "vc", "hr", "ts"])
-    return rows.select(*DAU_COLUMNS)
+                         ["uid", "ar", "ch", "vc", "hr", "ts"],
+                         ARRIVAL_COLUMNS if with_arrival else None)
+    return rows.select(*DAU_COLUMNS, *(ARRIVAL_COLUMNS if with_arrival else []))
 
 
 def dau_index_route(rows: DataFrame, prefix: str = INDEX_PREFIX,
                     day: str = "dt") -> DataFrame:
     """Address each row to its daily index: ``_index`` is ``prefix`` and the
-    ``day`` column, ``_id`` the device id."""
+    ``day`` column, ``_id`` the device id. Arrival columns, when present,
+    are carried along."""
+    extra = [c for c in ARRIVAL_COLUMNS if c in rows.columns]
     return rows.select(F.concat(F.lit(prefix), F.col(day)).alias("_index"),
-                       F.col("mid").alias("_id"), *DAU_COLUMNS)
+                       F.col("mid").alias("_id"), *DAU_COLUMNS, *extra)
 
 
 def daily_device_counts(start_logs: DataFrame) -> DataFrame:

@@ -65,13 +65,18 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 resume_from_ledger: bool = True) -> None:
     """Daily active devices: upsert each device's first launch of the day
     into ``index/`` (``dau_info_<dt>``, id ``mid``), set unusable records
-    aside in ``rejects/`` and commit the group's offsets after the write."""
+    aside in ``rejects/`` and commit the group's offsets after the write.
+
+    The index keeps each document's arrival order, so a later batch only
+    replaces a document with one that arrived earlier (a partition read
+    behind the others); the result does not depend on where batches end."""
     if resume_from_ledger:
         records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
     parsed = dau.parse_start_logs(records, tz).persist()
     try:
-        rows = dau.first_launch_per_day(dau.usable_start_logs(parsed))
-        upsert_index(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows))
+        rows = dau.first_launch_per_day(dau.usable_start_logs(parsed), with_arrival=True)
+        upsert_index(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows),
+                     first_by=dau.ARRIVAL_COLUMNS)
         (dau.start_log_rejects(parsed).dropDuplicates(["topic", "partition", "offset"])
          .write.mode("overwrite").parquet(paths.part("rejects")))
         _commit(spark, records, paths, group)
@@ -80,11 +85,13 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
 
 
 def _route_job(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str,
-               parsed: DataFrame, routed: DataFrame, columns: list[str]) -> None:
+               parsed: DataFrame, routed: DataFrame, columns: list[str],
+               order: list[str]) -> None:
     parsed = parsed.persist()
     try:
-        (routed.select(*columns).write.mode("overwrite")
-         .partitionBy("topic").parquet(paths.part("topics")))
+        # Each output file holds its rows in source order.
+        (routed.select(*columns).sortWithinPartitions(*order)
+         .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
         cdc.rejects(parsed).write.mode("overwrite").parquet(paths.part("rejects"))
         _commit(spark, records, paths, group)
     finally:
@@ -100,7 +107,8 @@ def run_canal_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     parsed = cdc.parse_canal(distinct_records(records))
     routed = cdc.route(cdc.explode_canal(parsed), cdc.CANAL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
-               ["partition", "offset", "pos", "topic", "key", "value", "type"])
+               ["partition", "offset", "pos", "topic", "key", "value", "type"],
+               ["partition", "offset", "pos"])
 
 
 def run_maxwell_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
@@ -112,4 +120,5 @@ def run_maxwell_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     parsed = cdc.parse_maxwell(distinct_records(records))
     routed = cdc.route(cdc.maxwell_rows(parsed), cdc.MAXWELL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
-               ["partition", "offset", "topic", "key", "value", "type"])
+               ["partition", "offset", "topic", "key", "value", "type"],
+               ["partition", "offset"])

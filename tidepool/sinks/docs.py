@@ -8,10 +8,18 @@ from tidepool.operators.docs import DOC_KEY, with_fresh_ids
 from tidepool.sinks.tables import merge_into
 
 
-def upsert_index(spark: SparkSession, path: str, docs: DataFrame) -> bool:
+def upsert_index(spark: SparkSession, path: str, docs: DataFrame,
+                 first_by: list[str] | None = None) -> bool:
     """Write documents by ``(_index, _id)``; a document replaces the stored
     one as a whole. Only the indexes that receive documents are rewritten;
-    an empty batch does nothing and a replay changes nothing."""
+    an empty batch does nothing and a replay changes nothing.
+
+    With ``first_by`` (columns stored with the documents), the document
+    smallest in those columns wins, whether it is stored or new: a batch
+    never replaces a document that an earlier batch found to come first.
+    """
+    if first_by:
+        return merge_into(spark, path, docs, DOC_KEY, ["_index"], order=first_by, latest=False)
     one_per_key = docs.dropDuplicates(DOC_KEY)
     return merge_into(spark, path, one_per_key, DOC_KEY, ["_index"])
 
