@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators.docs import DOC_KEY, with_fresh_ids
 from tidepool.sinks.tables import merge_into
@@ -27,3 +28,29 @@ def upsert_index(spark: SparkSession, path: str, docs: DataFrame,
 def append_docs(docs: DataFrame, path: str) -> None:
     """Append documents under freshly generated ids."""
     with_fresh_ids(docs).write.mode("append").partitionBy("_index").parquet(path)
+
+
+def append_index_batch(docs: DataFrame, path: str, batch_id: int) -> None:
+    """Append one stream batch's documents to the index at ``path``.
+
+    The documents land in ``_index=<name>/_batch=<batch_id>``; a rerun of
+    the same batch overwrites just those folders, so the write is safe to
+    repeat. Nothing already stored is rewritten, whatever the index size.
+    """
+    (docs.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_index", "_batch").parquet(path))
+
+
+def current_docs(stored: DataFrame, first_by: list[str]) -> DataFrame:
+    """One document per ``(_index, _id)`` from an index written by
+    :func:`append_index_batch`: the one smallest in ``first_by``.
+
+    A later batch writes a second version of a document only when it found
+    an earlier-arriving one, which is rare, so this is mostly a pass over
+    distinct keys; it is combined on the map side like any grouped ``min``.
+    """
+    rest = [c for c in stored.columns if c not in DOC_KEY + first_by + ["_batch"]]
+    winner = F.min(F.struct(*[F.col(c) for c in first_by + rest])).alias("_w")
+    return stored.groupBy(*DOC_KEY).agg(winner).select(
+        *DOC_KEY, *[F.col(f"_w.{c}").alias(c) for c in rest + first_by])
