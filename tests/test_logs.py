@@ -1,6 +1,8 @@
 """Launch/event split, archive lines and log rejects."""
 
 from tidepool.operators import logs
+from tidepool.sinks.archive import write_archive
+from tidepool.sources.logs import read_log_lines
 
 from .frames import records
 
@@ -30,3 +32,15 @@ def test_archive_line_strips_white_space_and_files_by_arrival_day(spark):
     lines = logs.archive_lines(logs.split_logs(df)).collect()
     assert sorted(r.line for r in lines) == ['{"a":1}', '{"b":2}']
     assert {r.ingest_date for r in lines} == {"2020-08-28"}
+
+
+def test_archive_reads_back_as_the_same_logs(spark, scratch):
+    values = ['  {"start":{"entry":"icon"},"ts":1}\n', '{"page":{"id":"x"}}', "{bad", ""]
+    accepted = logs.split_logs(records(spark, values))
+    write_archive(logs.archive_lines(accepted), f"{scratch}/archive")
+    again = read_log_lines(spark, f"{scratch}/archive")
+    assert sorted(r.value for r in again.collect()) == \
+        ['{"page":{"id":"x"}}', '{"start":{"entry":"icon"},"ts":1}']
+    topics = sorted(r.topic for r in logs.split_logs(again).collect())
+    assert topics == [logs.EVENT_TOPIC, logs.START_TOPIC]
+    assert again.filter("timestamp is null or source_file is null").isEmpty()
