@@ -80,3 +80,18 @@ def test_counts_by_dimension_keep_null_as_a_value(spark):
     got = sorted(((r.dimension, r.value, r.devices) for r in dau.counts_by_dimension(rows).collect()),
                  key=repr)
     assert ("ar", None, 1) in got and ("ar", "1", 1) in got and ("ch", None, 2) in got
+
+
+def test_relocation_files_late_rows_under_their_event_day(spark):
+    cols = "_index string, _id string, mid string, uid string, ar string, ch string, " \
+           "vc string, dt string, hr string, ts bigint"
+    docs = spark.createDataFrame([
+        ("dau_info_2026-03-02", "a", "a", None, "1", "x", "v1", "2026-03-01", "23", 1),
+        ("dau_info_2026-03-01", "a", "a", "7", "1", "y", "v1", "2026-03-01", "10", 2),
+        ("dau_info_2026-03-03", "b", "b", None, "2", "z", "v2", "2026-03-02", "22", 3),
+        ("dau_info_2026-03-02", "c", "c", None, "3", "w", "v3", "2026-03-02", "01", 4),
+    ], cols)
+    got = sorted((r._index, r._id, r.ch, r.hr) for r in dau.relocate_to_event_day(docs).collect())
+    assert got == [("dau_info_2026-03-01", "a", "y", "10"),
+                   ("dau_info_2026-03-02", "b", "z", "22"),
+                   ("dau_info_2026-03-02", "c", "w", "01")]

@@ -115,6 +115,20 @@ def dau_index_route(rows: DataFrame, prefix: str = INDEX_PREFIX,
                        F.col("mid").alias("_id"), *DAU_COLUMNS, *extra)
 
 
+def relocate_to_event_day(docs: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
+    """Daily-index documents moved to the index of their event day.
+
+    An index named for the day a row was written holds late rows of the day
+    before. Each ``(dt, mid)`` keeps the document from the earliest-named
+    index (written first, so the first launch seen), then ``_id``; it is
+    filed under ``prefix`` and its ``dt`` with ``_id`` the device id. The
+    choice is a grouped ``min``, combined on the map side.
+    """
+    rest = ["uid", "ar", "ch", "vc", "hr", "ts"]
+    kept = first_per_key(docs, ["dt", "mid"], ["_index", "_id"], rest)
+    return dau_index_route(kept.select(*DAU_COLUMNS), prefix)
+
+
 def daily_device_counts(start_logs: DataFrame) -> DataFrame:
     """Distinct devices per day: ``dt, devices``."""
     return (start_logs.select("dt", "mid").distinct()

@@ -123,6 +123,11 @@ def dau_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.upsert_docs(existing, new)
 
 
+def dau_index_relocate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily index with every document under its event day."""
+    return dau.relocate_to_event_day(read_table(spark, tables_dir, "dau_docs"))
+
+
 def doc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily-index documents appended again under fresh ids."""
     return docs.with_fresh_ids(read_table(spark, tables_dir, "dau_docs"))
