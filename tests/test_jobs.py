@@ -77,9 +77,14 @@ def test_maxwell_job_resumes_without_gap_or_overlap(spark, scratch):
 def test_log_job_archives_and_splits(spark, scratch):
     folder = tables("odd")
     recs = read_records(spark, table_path(folder, "log_records"))
+    first = _first_part(recs)
+    rest = recs.join(first.select("partition", "offset"), ["partition", "offset"], "left_anti")
     paths = JobPaths(f"{scratch}/logs", f"{scratch}/ledger", "1")
+    # The first batch twice (a rerun), then the rest, sharing days with it.
     for _ in range(2):
-        run_log_job(spark, recs, paths)
+        run_log_job(spark, first, paths)
+    paths.batch = "2"
+    run_log_job(spark, rest, paths)
     topics = spark.read.parquet(f"{scratch}/logs/topics")
     assert _rows(topics.select("partition", "offset", "topic", "value")) == \
         _rows(batch.log_split(spark, folder))

@@ -52,7 +52,7 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     recs = distinct_records(records).persist()
     try:
         accepted = logs.split_logs(recs, start_topic, event_topic)
-        write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive")
+        write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", paths.batch)
         (accepted.select("partition", "offset", "topic", F.lit(None).cast("string").alias("key"), "value")
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
         logs.log_rejects(recs).write.mode("overwrite").parquet(paths.part("rejects"))

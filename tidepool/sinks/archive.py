@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_archive(lines: DataFrame, path: str) -> None:
-    """Write ``ingest_date, line`` rows as text under ``ingest_date=<day>``.
+def write_archive(lines: DataFrame, path: str, batch: str = "0") -> None:
+    """Write ``ingest_date, line`` rows as text under
+    ``ingest_date=<day>/batch=<batch>``.
 
-    Only the days present are rewritten, so finished days stay untouched
-    and a rerun over the same records gives the same archive.
+    A rerun of the same batch replaces only that batch's folders, so it
+    gives the same archive, while other batches' lines of the same day stay.
+    Each task writes its share of every day it holds: a day is never
+    funnelled through one task.
     """
-    (lines.select("ingest_date", "line")
-     .repartition("ingest_date")
+    (lines.select("ingest_date", F.lit(batch).alias("batch"), "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").text(path))
+     .partitionBy("ingest_date", "batch").text(path))
 
 
 def stream_archive(lines: DataFrame, path: str, checkpoint: str,
