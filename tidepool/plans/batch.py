@@ -164,8 +164,8 @@ def offset_ledger_lookup(spark: SparkSession, tables_dir: str,
 def topic_scan_from_offsets(spark: SparkSession, tables_dir: str,
                             group: str = "dau_consumer") -> DataFrame:
     """App-log records from the group's stored positions onward."""
-    recs = _resumed(spark, tables_dir, LOG_TABLE, group)
-    return recs.select("partition", "offset", "timestamp", "value").distinct()
+    recs = distinct_records(_resumed(spark, tables_dir, LOG_TABLE, group, False))
+    return recs.select("partition", "offset", "timestamp", "value")
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,10 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     of that machine.
     """
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
