@@ -13,7 +13,6 @@ at no extra cost; elsewhere a ``distinct`` over the record columns does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, dau, dims, docs, logs, offsets, orders
 from tidepool.sources.jdbc import rows_as_json

@@ -12,12 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, dau, logs, offsets
 from tidepool.sinks.archive import write_archive
 from tidepool.sinks.docs import upsert_index
 from tidepool.sinks.ledger import commit_offsets, read_ledger
+from tidepool.sinks.topics import unkeyed
 from tidepool.sources.topics import distinct_records, from_positions
 
 
@@ -53,7 +53,7 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     try:
         accepted = logs.split_logs(recs, start_topic, event_topic)
         write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", paths.batch)
-        (accepted.select("partition", "offset", "topic", F.lit(None).cast("string").alias("key"), "value")
+        (unkeyed(accepted).select("partition", "offset", "topic", "key", "value")
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
         logs.log_rejects(recs).write.mode("overwrite").parquet(paths.part("rejects"))
     finally:
