@@ -1,5 +1,6 @@
 """First launch of the day: arrival order, time zone, quoted times, rejects."""
 
+from pyspark.sql import functions as F
 from tidepool.operators import dau
 
 from .frames import records
@@ -95,3 +96,21 @@ def test_relocation_files_late_rows_under_their_event_day(spark):
     assert got == [("dau_info_2026-03-01", "a", "y", "10"),
                    ("dau_info_2026-03-02", "b", "z", "22"),
                    ("dau_info_2026-03-02", "c", "w", "01")]
+
+
+def test_device_sketches_estimate_merge_and_ignore_copies(spark):
+    ids = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, "d1").otherwise("d2").alias("dt"),
+        F.concat(F.lit("m"), F.col("id").cast("string")).alias("mid"))
+    exact = {r.dt: r.n for r in ids.groupBy("dt").agg(F.countDistinct("mid").alias("n")).collect()}
+    twice = ids.unionByName(ids)
+    got = {r.dt: r.devices_approx for r in dau.approx_daily_device_counts(twice).collect()}
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= 0.05 * n
+    assert got == {r.dt: r.devices_approx for r in dau.approx_daily_device_counts(ids).collect()}
+    # Sketches of two halves merge into the sketch of the whole.
+    low = dau.daily_device_sketches(ids.filter(F.col("mid") < F.lit("m3")))
+    high = dau.daily_device_sketches(ids.filter(F.col("mid") >= F.lit("m3")))
+    merged = (low.unionByName(high).groupBy("dt")
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n")))
+    assert {r.dt: r.n for r in merged.collect()} == got

@@ -135,11 +135,25 @@ def daily_device_counts(start_logs: DataFrame) -> DataFrame:
             .groupBy("dt").agg(F.count(F.lit(1)).alias("devices")))
 
 
-def approx_daily_device_counts(start_logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per day, from one HyperLogLog sketch per
-    day merged across tasks: no shuffle of device ids at all."""
-    return start_logs.groupBy("dt").agg(
-        F.approx_count_distinct("mid", rsd).alias("devices_approx"))
+# log2 of the HyperLogLog sketch size: 2^14 buckets, about 0.8 % standard error.
+SKETCH_LG_K = 14
+
+
+def daily_device_sketches(start_logs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of device ids per day: ``dt, sketch``.
+
+    Sketches are small binary values that merge with ``hll_union_agg``,
+    so days, or stored sketches of earlier batches, combine without
+    revisiting any log. Built per task and merged after the shuffle: no
+    device id is shuffled, and repeated records change nothing.
+    """
+    return start_logs.groupBy("dt").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
+
+
+def approx_daily_device_counts(start_logs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct devices per day: ``dt, devices_approx``."""
+    return daily_device_sketches(start_logs, lg_k).select(
+        "dt", F.hll_sketch_estimate("sketch").alias("devices_approx"))
 
 
 def hourly_first_launch_counts(dau_rows: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def dau_daily_count(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Da
 
 
 def dau_approx_count(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Estimated distinct active devices per day (about 1% error)."""
+    """Estimated distinct active devices per day (about 0.8% standard error)."""
     return dau.approx_daily_device_counts(_start_logs(spark, tables_dir, tz))
 
 
