@@ -1,6 +1,7 @@
 """First launch of the day: arrival order, time zone, quoted times, rejects."""
 
 from pyspark.sql import functions as F
+
 from tidepool.operators import dau
 
 from .frames import records
