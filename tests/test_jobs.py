@@ -1,5 +1,9 @@
 """Batch jobs with sinks: two batches resumed from the ledger equal one."""
 
+import os
+
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tidepool.operators.dau import DAU_COLUMNS
@@ -11,6 +15,7 @@ from tidepool.sources.tables import table_path
 from tidepool.sources.topics import read_records
 
 from .conftest import tables
+from .frames import records
 
 
 def _first_part(records):
@@ -93,3 +98,19 @@ def test_log_job_archives_and_splits(spark, scratch):
     want = batch.log_archive_daily(spark, folder)
     assert _rows(archive.select(F.col("ingest_date").cast("string"), "value")) == \
         _rows(want.select("ingest_date", F.col("line").alias("value")))
+
+
+def test_fail_mode_stops_before_writing_anything(spark, scratch):
+    folder = tables("odd")
+    recs = read_records(spark, table_path(folder, "canal_records"))
+    paths = JobPaths(f"{scratch}/canal", f"{scratch}/ledger", "1")
+    with pytest.raises(PySparkException, match="rejected record"):
+        run_canal_job(spark, recs, paths, on_error="fail")
+    assert not os.path.exists(f"{scratch}/canal") and not os.path.exists(f"{scratch}/ledger")
+    # Clean records pass in either mode.
+    clean = records(spark, ['{"start":{},"common":{"mid":"a"},"ts":1}', '{"page":{}}'])
+    run_log_job(spark, clean, JobPaths(f"{scratch}/logs", f"{scratch}/ledger", "1"),
+                on_error="fail")
+    assert spark.read.parquet(f"{scratch}/logs/topics").count() == 2
+    with pytest.raises(ValueError):
+        run_log_job(spark, clean, paths, on_error="ignore")

@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--tz", default="UTC", help="time zone of event days and hours")
     b.add_argument("--no-resume", action="store_true",
                    help="read all records instead of resuming from the ledger")
+    b.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine",
+                   help="set malformed records aside (default) or fail the batch")
     s = sub.add_parser("stream", help="start a streaming job")
     s.add_argument("job", choices=STREAM_JOBS)
     src = s.add_mutually_exclusive_group(required=True)
@@ -65,14 +67,17 @@ def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     records = read_records(spark, args.records)
     paths = batch_jobs.JobPaths(args.out, args.ledger, args.batch)
     resume = not args.no_resume
+    mode = args.on_error
     if args.job == "logs":
-        batch_jobs.run_log_job(spark, records, paths)
+        batch_jobs.run_log_job(spark, records, paths, on_error=mode)
     elif args.job == "dau":
-        batch_jobs.run_dau_job(spark, records, paths, args.tz, resume_from_ledger=resume)
+        batch_jobs.run_dau_job(spark, records, paths, args.tz, resume_from_ledger=resume,
+                               on_error=mode)
     elif args.job == "canal":
-        batch_jobs.run_canal_job(spark, records, paths, resume_from_ledger=resume)
+        batch_jobs.run_canal_job(spark, records, paths, resume_from_ledger=resume, on_error=mode)
     else:
-        batch_jobs.run_maxwell_job(spark, records, paths, resume_from_ledger=resume)
+        batch_jobs.run_maxwell_job(spark, records, paths, resume_from_ledger=resume,
+                                   on_error=mode)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, bool]:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import cdc, dau, logs, offsets
+from tidepool.operators.errors import QUARANTINE, check_mode, raise_on_rejects
 from tidepool.sinks.archive import write_archive
 from tidepool.sinks.docs import upsert_index
 from tidepool.sinks.ledger import commit_offsets, read_ledger
@@ -46,23 +47,28 @@ def _commit(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str
 
 def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 start_topic: str = logs.START_TOPIC,
-                event_topic: str = logs.EVENT_TOPIC) -> None:
+                event_topic: str = logs.EVENT_TOPIC, on_error: str = QUARANTINE) -> None:
     """Archive app logs by arrival day, publish launch and event logs to
-    their topics and quarantine malformed records."""
+    their topics and quarantine malformed records (or, with
+    ``on_error="fail"``, fail on the first one before writing anything)."""
+    check_mode(on_error)
     recs = distinct_records(records).persist()
     try:
+        rejects = logs.log_rejects(recs)
+        if on_error != QUARANTINE:
+            raise_on_rejects(rejects)
         accepted = logs.split_logs(recs, start_topic, event_topic)
         write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", paths.batch)
         (unkeyed(accepted).select("partition", "offset", "topic", "key", "value")
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
-        logs.log_rejects(recs).write.mode("overwrite").parquet(paths.part("rejects"))
+        rejects.write.mode("overwrite").parquet(paths.part("rejects"))
     finally:
         recs.unpersist()
 
 
 def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 tz: str = "UTC", group: str = "dau_consumer",
-                resume_from_ledger: bool = True) -> None:
+                resume_from_ledger: bool = True, on_error: str = QUARANTINE) -> None:
     """Daily active devices: upsert each device's first launch of the day
     into ``index/`` (``dau_info_<dt>``, id ``mid``), set unusable records
     aside in ``rejects/`` and commit the group's offsets after the write.
@@ -70,15 +76,18 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     The index keeps each document's arrival order, so a later batch only
     replaces a document with one that arrived earlier (a partition read
     behind the others); the result does not depend on where batches end."""
+    check_mode(on_error)
     if resume_from_ledger:
         records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
     parsed = dau.parse_start_logs(records, tz).persist()
     try:
+        rejects = dau.start_log_rejects(parsed).dropDuplicates(["topic", "partition", "offset"])
+        if on_error != QUARANTINE:
+            raise_on_rejects(rejects)
         rows = dau.first_launch_per_day(dau.usable_start_logs(parsed), with_arrival=True)
         upsert_index(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows),
                      first_by=dau.ARRIVAL_COLUMNS)
-        (dau.start_log_rejects(parsed).dropDuplicates(["topic", "partition", "offset"])
-         .write.mode("overwrite").parquet(paths.part("rejects")))
+        rejects.write.mode("overwrite").parquet(paths.part("rejects"))
         _commit(spark, records, paths, group)
     finally:
         parsed.unpersist()
@@ -86,9 +95,11 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
 
 def _route_job(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str,
                parsed: DataFrame, routed: DataFrame, columns: list[str],
-               order: list[str]) -> None:
+               order: list[str], on_error: str) -> None:
     parsed = parsed.persist()
     try:
+        if on_error != QUARANTINE:
+            raise_on_rejects(cdc.rejects(parsed))
         # Each output file holds its rows in source order.
         (routed.select(*columns).sortWithinPartitions(*order)
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
@@ -99,26 +110,30 @@ def _route_job(spark: SparkSession, records: DataFrame, paths: JobPaths, group:
 
 
 def run_canal_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
-                  group: str = "canal_router", resume_from_ledger: bool = True) -> None:
+                  group: str = "canal_router", resume_from_ledger: bool = True,
+                  on_error: str = QUARANTINE) -> None:
     """Route Canal rows to per-table topics in ``topics/``, quarantine bad
     envelopes in ``rejects/`` and commit the group's offsets after both."""
+    check_mode(on_error)
     if resume_from_ledger:
         records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
     parsed = cdc.parse_canal(distinct_records(records))
     routed = cdc.route(cdc.explode_canal(parsed), cdc.CANAL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
                ["partition", "offset", "pos", "topic", "key", "value", "type"],
-               ["partition", "offset", "pos"])
+               ["partition", "offset", "pos"], on_error)
 
 
 def run_maxwell_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
-                    group: str = "maxwell_router", resume_from_ledger: bool = True) -> None:
+                    group: str = "maxwell_router", resume_from_ledger: bool = True,
+                    on_error: str = QUARANTINE) -> None:
     """Route Maxwell rows (bootstrap markers skipped) to per-table topics,
     quarantine bad messages and commit the group's offsets after both."""
+    check_mode(on_error)
     if resume_from_ledger:
         records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
     parsed = cdc.parse_maxwell(distinct_records(records))
     routed = cdc.route(cdc.maxwell_rows(parsed), cdc.MAXWELL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
                ["partition", "offset", "topic", "key", "value", "type"],
-               ["partition", "offset"])
+               ["partition", "offset"], on_error)
