@@ -1,7 +1,8 @@
 """Structured Streaming jobs over topic record frames.
 
 Each job is the batch plan of the same name run incrementally: source
-offsets and operator state live in the query's checkpoint, sinks are either
-exactly-once file sinks or idempotent keyed merges run per micro-batch, so a
-stop and restart neither loses nor repeats output.
+offsets and operator state live in the query's checkpoint, sinks are
+exactly-once file sinks, idempotent keyed merges, or per-batch appends that
+a rerun of the batch overwrites, so a stop and restart neither loses nor
+repeats output.
 """
