@@ -115,3 +115,12 @@ def test_device_sketches_estimate_merge_and_ignore_copies(spark):
     merged = (low.unionByName(high).groupBy("dt")
               .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n")))
     assert {r.dt: r.n for r in merged.collect()} == got
+
+
+def test_quoted_times_must_be_whole_integers(spark):
+    base = '{"start":{},"common":{"mid":"a"},"ts":%s}'
+    values = [base % json_text for json_text in
+              ('"123"', '"-5"', '"123\\n"', '" 1"', '"+5"', '1.5', '"1e3"', '123')]
+    got = [r.reject_reason for r in dau.parse_start_logs(records(spark, values))
+           .orderBy("offset").collect()]
+    assert got == [None, None, "bad_ts", "bad_ts", "bad_ts", "bad_ts", "bad_ts", None]

@@ -5,11 +5,12 @@ cut short, wrapped in arrays or padded with white space.
 """
 
 import json
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidepool.operators import cdc, logs
+from tidepool.operators import cdc, dau, logs
 
 from .frames import records
 
@@ -107,3 +108,43 @@ def test_canal_rows_match_the_accepted_arrays(spark, values):
                 assert r.key == f"{table}_{ident}"
             want = {k: x for k, x in row.items() if x is not None}
             assert json.loads(r.value) == want, (v, r.value)
+
+
+TS_VALUES = st.one_of(st.integers(-10**17, 10**17), st.integers().map(str), st.floats(
+    allow_nan=False, allow_infinity=False), st.sampled_from(["123\n", " 1", "+5", "", "1e3"]),
+    st.none(), st.booleans())
+COMMONS = st.one_of(
+    st.fixed_dictionaries({}, optional={"mid": st.one_of(TEXT, st.none(), st.integers(0, 9)),
+                                        "uid": st.one_of(TEXT, st.none())}),
+    SCALARS)
+DAU_LOGS = st.fixed_dictionaries({}, optional={
+    "start": st.one_of(st.none(), st.just({}), st.just(""), st.booleans()),
+    "common": COMMONS, "ts": TS_VALUES})
+
+
+def _dau_reason(text):
+    obj = _object(text)
+    if obj is None:
+        return "not_json"
+    if obj.get("start") is None:
+        return None
+    common = obj.get("common")
+    if not isinstance(common, dict):
+        return "no_common"
+    if common.get("mid") is None:
+        return "no_mid"
+    ts = obj.get("ts")
+    if isinstance(ts, str) and re.fullmatch(r"-?[0-9]+", ts):
+        ts = int(ts)
+    if isinstance(ts, bool) or not isinstance(ts, int) or not abs(ts) < 8 * 10**15:
+        return "bad_ts"
+    return None
+
+
+@SETTINGS
+@given(st.lists(_variants(DAU_LOGS), min_size=1, max_size=25))
+def test_daily_active_rejects_name_the_first_failing_check(spark, values):
+    parsed = dau.parse_start_logs(records(spark, values))
+    got = {r.offset: r.reject_reason for r in parsed.collect()}
+    for i, v in enumerate(values):
+        assert got[i] == _dau_reason(v), v

@@ -72,7 +72,8 @@ def is_text(v: Column, path: str) -> Column:
 def integer_text(v: Column, path: str) -> Column:
     """The member as a BIGINT when it is an integer or a quoted integer."""
     t = text(v, path)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    # \A and \z: whole text only (Java's $ also matches before a last newline).
+    return F.when(t.rlike(r"\A-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def compact_object(v: Column) -> Column:
