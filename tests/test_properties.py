@@ -148,3 +148,48 @@ def test_daily_active_rejects_name_the_first_failing_check(spark, values):
     got = {r.offset: r.reject_reason for r in parsed.collect()}
     for i, v in enumerate(values):
         assert got[i] == _dau_reason(v), v
+
+
+MAXWELL = st.fixed_dictionaries({}, optional={
+    "type": st.one_of(st.sampled_from(["insert", "update", "delete", "bootstrap-start",
+                                       "bootstrap-insert", "bootstrap-complete", "Insert"]),
+                      st.none(), st.integers(0, 3)),
+    "table": st.one_of(TEXT, st.none()),
+    "data": st.one_of(ROWS, st.none(), st.lists(ROWS, max_size=2), SCALARS)})
+
+
+def _maxwell_outcome(text):
+    """``"skip"`` for bootstrap markers, ``None`` for a reject, else the row."""
+    msg = _object(text)
+    if msg is None:
+        return None
+    if msg.get("type") in ("bootstrap-start", "bootstrap-complete"):
+        return "skip"
+    if not isinstance(msg.get("type"), str) or not isinstance(msg.get("table"), str):
+        return None
+    return msg["data"] if isinstance(msg.get("data"), dict) else None
+
+
+@SETTINGS
+@given(st.lists(_variants(MAXWELL), min_size=1, max_size=20))
+def test_maxwell_rows_match_the_accepted_messages(spark, values):
+    recs = records(spark, values, topic="db_maxwell")
+    routed = {r.offset: r for r in cdc.maxwell_routed(recs).collect()}
+    rejected = {r.offset for r in cdc.rejects(cdc.parse_maxwell(recs)).collect()}
+    for i, v in enumerate(values):
+        outcome = _maxwell_outcome(v)
+        if outcome == "skip":
+            assert i not in routed and i not in rejected, v
+        elif outcome is None:
+            assert i in rejected and i not in routed, v
+        else:
+            r = routed[i]
+            msg = _object(v)
+            assert i not in rejected
+            assert r.topic == "ODS_MAXWELL_" + msg["table"].upper() and r.type == msg["type"]
+            ident = outcome.get("id")
+            if ident is None:
+                assert r.key == msg["table"] + "_null"
+            elif isinstance(ident, str):
+                assert r.key == f"{msg['table']}_{ident}"
+            assert json.loads(r.value) == {k: x for k, x in outcome.items() if x is not None}
