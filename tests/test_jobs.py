@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tidepool.operators.dau import DAU_COLUMNS
+from tidepool.operators.dau import ARRIVAL_COLUMNS, DAU_COLUMNS
 from tidepool.plans import batch
 from tidepool.plans.jobs import (JobPaths, run_canal_job, run_dau_job, run_log_job,
                                  run_maxwell_job)
+from tidepool.sinks.docs import read_first_docs
 from tidepool.sinks.ledger import read_ledger
 from tidepool.sources.tables import table_path
 from tidepool.sources.topics import read_records
@@ -36,19 +37,23 @@ def _rows(df):
 def test_dau_job_in_two_batches_equals_one(spark, scratch):
     folder = tables("odd")
     recs = read_records(spark, table_path(folder, "log_records"))
+    path = f"{scratch}/dau/index"
     paths = JobPaths(f"{scratch}/dau", f"{scratch}/ledger", "1")
     run_dau_job(spark, _first_part(recs), paths)
     paths.batch = "2"
     run_dau_job(spark, recs, paths)
-    index = spark.read.parquet(f"{scratch}/dau/index")
+    index = read_first_docs(spark, path, ARRIVAL_COLUMNS)
     want = batch.dau_first_launch(spark, folder)
     assert _rows(index.select(*DAU_COLUMNS)) == _rows(want)
     assert index.filter(F.col("_index") != F.concat(F.lit("dau_info_"), "dt")).isEmpty()
     assert index.filter(F.col("_id") != F.col("mid")).isEmpty()
-    # Running again finds nothing new and changes nothing.
+    # Running again, even over the same records from the start, appends nothing.
+    stored = spark.read.parquet(path).count()
     paths.batch = "3"
     run_dau_job(spark, recs, paths)
-    assert _rows(spark.read.parquet(f"{scratch}/dau/index").select(*DAU_COLUMNS)) == _rows(want)
+    run_dau_job(spark, recs, paths, resume_from_ledger=False)
+    assert spark.read.parquet(path).count() == stored
+    assert _rows(read_first_docs(spark, path, ARRIVAL_COLUMNS).select(*DAU_COLUMNS)) == _rows(want)
     ends = recs.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
     ledger = read_ledger(spark, f"{scratch}/ledger").filter(F.col("group_id") == "dau_consumer")
     assert _rows(ledger.select("partition_id", "topic_offset")) == _rows(ends)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import cdc, dau, logs, offsets
 from tidepool.operators.errors import QUARANTINE, check_mode, raise_on_rejects
 from tidepool.sinks.archive import write_archive
-from tidepool.sinks.docs import upsert_index
+from tidepool.sinks.docs import append_earlier_docs
 from tidepool.sinks.ledger import commit_offsets, read_ledger
 from tidepool.sinks.topics import unkeyed
 from tidepool.sources.topics import distinct_records, from_positions
@@ -69,13 +69,16 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
 def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 tz: str = "UTC", group: str = "dau_consumer",
                 resume_from_ledger: bool = True, on_error: str = QUARANTINE) -> None:
-    """Daily active devices: upsert each device's first launch of the day
-    into ``index/`` (``dau_info_<dt>``, id ``mid``), set unusable records
+    """Daily active devices: write each device's first launch of the day
+    to ``index/`` (``dau_info_<dt>``, id ``mid``), set unusable records
     aside in ``rejects/`` and commit the group's offsets after the write.
 
-    The index keeps each document's arrival order, so a later batch only
-    replaces a document with one that arrived earlier (a partition read
-    behind the others); the result does not depend on where batches end."""
+    The index keeps each document's arrival order. A batch appends only
+    launches that arrived before every stored version of their document
+    (new devices, or a partition read behind the others), so it never
+    rewrites the index and the result does not depend on where batches end.
+    Read the index with :func:`tidepool.sinks.docs.read_first_docs` (or
+    ``read_dau_index``)."""
     check_mode(on_error)
     if resume_from_ledger:
         records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
@@ -85,8 +88,8 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
         if on_error != QUARANTINE:
             raise_on_rejects(rejects)
         rows = dau.first_launch_per_day(dau.usable_start_logs(parsed), with_arrival=True)
-        upsert_index(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows),
-                     first_by=dau.ARRIVAL_COLUMNS)
+        append_earlier_docs(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows),
+                            dau.ARRIVAL_COLUMNS, paths.batch)
         rejects.write.mode("overwrite").parquet(paths.part("rejects"))
         _commit(spark, records, paths, group)
     finally:

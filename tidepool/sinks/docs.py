@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.docs import DOC_KEY, with_fresh_ids
-from tidepool.sinks.tables import merge_into
+from tidepool.sinks.tables import in_touched_partitions, merge_into, table_exists
 
 
 def upsert_index(spark: SparkSession, path: str, docs: DataFrame,
@@ -30,18 +31,40 @@ def append_docs(docs: DataFrame, path: str) -> None:
     with_fresh_ids(docs).write.mode("append").partitionBy("_index").parquet(path)
 
 
-def append_index_batch(docs: DataFrame, path: str, batch_id: int) -> None:
-    """Append one stream batch's documents to the index at ``path``.
+def append_index_batch(docs: DataFrame, path: str, batch: int | str) -> None:
+    """Append one batch's documents to the index at ``path``.
 
-    The documents land in ``_index=<name>/_batch=<batch_id>``; a rerun of
-    the same batch overwrites just those folders, so the write is safe to
+    The documents land in ``_index=<name>/_batch=<batch>``; a rerun of the
+    same batch overwrites just those folders, so the write is safe to
     repeat. Nothing already stored is rewritten, whatever the index size.
     """
-    (docs.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+    (docs.withColumn("_batch", F.lit(str(batch)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_index", "_batch").parquet(path))
 
 
+def append_earlier_docs(spark: SparkSession, path: str, docs: DataFrame,
+                        first_by: list[str], batch: int | str) -> None:
+    """Append the documents that come before every stored version of their
+    ``(_index, _id)`` in ``first_by`` (or have none), as batch ``batch``.
+
+    Only the stored keys and ``first_by`` columns of the indexes the
+    documents go to are read; nothing is rewritten. A rerun of a batch finds
+    its own documents stored and appends nothing new.
+    """
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path).select(*DOC_KEY, *first_by)
+            stored = in_touched_partitions(stored, docs, ["_index"])
+            best = stored.groupBy(*DOC_KEY).agg(F.min(F.struct(*first_by)).alias("_stored"))
+            earlier = F.col("_stored").isNull() | (F.struct(*first_by) < F.col("_stored"))
+            docs = docs.join(best, DOC_KEY, "left").filter(earlier).drop("_stored")
+        append_index_batch(docs, path, batch)
+    finally:
+        docs.unpersist()
+
+
 def current_docs(stored: DataFrame, first_by: list[str]) -> DataFrame:
     """One document per ``(_index, _id)`` from an index written by
     :func:`append_index_batch`: the one smallest in ``first_by``.
@@ -54,3 +77,8 @@ def current_docs(stored: DataFrame, first_by: list[str]) -> DataFrame:
     winner = F.min(F.struct(*[F.col(c) for c in first_by + rest])).alias("_w")
     return stored.groupBy(*DOC_KEY).agg(winner).select(
         *DOC_KEY, *[F.col(f"_w.{c}").alias(c) for c in rest + first_by])
+
+
+def read_first_docs(spark: SparkSession, path: str, first_by: list[str]) -> DataFrame:
+    """An appended index as one document per ``(_index, _id)``."""
+    return current_docs(spark.read.parquet(path), first_by)
