@@ -17,10 +17,16 @@ def upsert_docs(existing: DataFrame, new: DataFrame) -> DataFrame:
     existing one whose ``(_index, _id)`` no new document has.
 
     ``new`` must hold one row per key. A new document replaces the old one
-    as a whole, so writing the same documents again changes nothing.
+    as a whole, so writing the same documents again changes nothing. Both
+    sides are read once: ``new`` is often an expensive plan (parsing a whole
+    topic), and using it twice would compute it twice.
     """
-    kept = existing.join(new.select(*DOC_KEY), DOC_KEY, "left_anti")
-    return kept.unionByName(new.select(*existing.columns))
+    rest = [c for c in existing.columns if c not in DOC_KEY]
+    both = (existing.select(*DOC_KEY, F.struct(*rest).alias("_doc"), F.lit(False).alias("_new"))
+            .unionByName(new.select(*DOC_KEY, F.struct(*rest).alias("_doc"),
+                                    F.lit(True).alias("_new"))))
+    picked = both.groupBy(*DOC_KEY).agg(F.max_by("_doc", "_new").alias("_doc"))
+    return picked.select(*DOC_KEY, *[F.col(f"_doc.{c}").alias(c) for c in rest])
 
 
 def touched_indexes(new: DataFrame) -> DataFrame:
