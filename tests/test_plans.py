@@ -2,6 +2,7 @@
 routing, pruned scans and size-checked broadcasts."""
 
 import inspect
+import re
 
 import pytest
 
@@ -54,3 +55,18 @@ def test_preview_shuffles_only_record_keys(spark):
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert any("ReadSchema: struct<partition:int,offset:bigint>" in s for s in scans), plan
     assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan, plan
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_each_record_table_is_parsed_once(spark, name):
+    """A plan that used an expensive frame twice would parse a topic twice."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(batch, name)(spark, tables("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*?/(\w+_records)\.parquet", plan)
+    # Scans that read the message text; key-only scans are cheap.
+    full = [table for columns, table in scans
+            if any(c.startswith("value#") for c in columns.split(","))]
+    assert len(full) == len(set(full)), plan

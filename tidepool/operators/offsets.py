@@ -69,8 +69,11 @@ def ledger_commit(ledger: DataFrame, ranges: DataFrame,
            .select("group_id", "topic",
                    F.col("partition").alias("partition_id"),
                    F.col("until_offset").alias("topic_offset")))
-    kept = ledger.select(*LEDGER_COLUMNS).join(new.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
-    return kept.unionByName(new)
+    # One read of each side: union, then per entry the new value if any.
+    both = (ledger.select(*LEDGER_COLUMNS, F.lit(0).alias("_src"))
+            .unionByName(new.select(*LEDGER_COLUMNS, F.lit(1).alias("_src"))))
+    return both.groupBy(*LEDGER_KEY).agg(
+        F.max_by("topic_offset", "_src").alias("topic_offset"))
 
 
 def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
