@@ -1,6 +1,13 @@
-"""Record frames: the first records of a topic, and removing copies."""
+"""Record frames: the first records of a topic, removing copies, resuming
+positions, and topic tables."""
 
-from tidepool.sources.topics import distinct_records, first_records
+import json
+import os
+
+from pyspark.sql import functions as F
+
+from tidepool.sinks.topics import to_topic_tables, unkeyed
+from tidepool.sources.topics import distinct_records, first_records, starting_offsets_json
 
 from .frames import records
 
@@ -21,3 +28,21 @@ def test_distinct_records_keep_resent_values_at_other_offsets(spark):
     recs = records(spark, [(0, 1, "x"), (0, 1, "x"), (0, 2, "x"), (1, 1, "x")])
     got = sorted((r.partition, r.offset) for r in distinct_records(recs).collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_starting_offsets_from_stored_positions(spark):
+    pos = spark.createDataFrame([(0, 10), (2, 7)], "partition_id int, topic_offset bigint")
+    assert json.loads(starting_offsets_json(pos, "app_log")) == {"app_log": {"0": 10, "2": 7}}
+    assert starting_offsets_json(pos.limit(0), "app_log") == "latest"
+
+
+def test_topic_tables_keep_one_folder_per_topic(spark, scratch):
+    recs = records(spark, [(0, 1, '{"a":1}'), (0, 2, '{"b":2}')])
+    out = unkeyed(recs.select("partition", "offset", "value",
+                              F.when(F.col("offset") == 1, "T1").otherwise("T2").alias("topic")))
+    to_topic_tables(out, f"{scratch}/topics")
+    folders = sorted(f for f in os.listdir(f"{scratch}/topics") if f.startswith("topic="))
+    assert folders == ["topic=T1", "topic=T2"]
+    back = spark.read.parquet(f"{scratch}/topics")
+    assert sorted((r.topic, r.offset, r.key) for r in back.collect()) == [("T1", 1, None),
+                                                                         ("T2", 2, None)]
