@@ -1,4 +1,13 @@
-"""Document indexes stored as Parquet, partitioned by ``_index``."""
+"""Document indexes stored as Parquet, partitioned by ``_index``.
+
+Two ways to write one. :func:`upsert_index` merges documents by
+``(_index, _id)`` and rewrites the indexes it touches, so the table always
+holds one row per key. :func:`append_index_batch` and
+:func:`append_earlier_docs` only append, each batch into its own
+``_batch=<id>`` folder, and :func:`read_first_docs` picks one version per
+key on read; nothing stored is ever rewritten, which suits indexes where
+each key is written about once (a device's first launch of a day).
+"""
 
 from __future__ import annotations
 
