@@ -70,3 +70,19 @@ def test_each_record_table_is_parsed_once(spark, name):
     full = [table for columns, table in scans
             if any(c.startswith("value#") for c in columns.split(","))]
     assert len(full) == len(set(full)), plan
+
+
+def test_a_side_estimated_large_is_not_counted_or_hinted(spark, monkeypatch):
+    from tidepool.operators import joins
+    users = spark.read.parquet(f"{tables('sf0.001')}/user_dim.parquet")
+    orders = users.select(users["id"].alias("user_id"))
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(joins.join_small(orders, users, orders["user_id"] == users["id"]))
+    counted = []
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 10)
+    monkeypatch.setattr(joins, "fits", lambda df, n: counted.append(n) or True)
+    joined = joins.join_small(orders, users, orders["user_id"] == users["id"])
+    assert not hinted(joined) and not counted

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 # Default largest side, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+# A side the optimizer estimates above this size (for files, their size on
+# disk) is joined by shuffle without counting its rows.
+BROADCAST_MAX_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, if it has one."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
@@ -20,8 +31,12 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def join_small(big: DataFrame, small: DataFrame, on: Column | list[str] | str,
                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when it is proven
-    small; otherwise leave the strategy to the optimizer (sort-merge or
+    small (a bounded row count, skipped when the size estimate already rules
+    it out); otherwise leave the strategy to the optimizer (sort-merge or
     shuffled hash join, with adaptive skew handling)."""
-    if not small.isStreaming and fits(small, max_rows):
+    if small.isStreaming:
+        return big.join(small, on, how)
+    est = estimated_bytes(small)
+    if (est is None or est <= BROADCAST_MAX_BYTES) and fits(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
