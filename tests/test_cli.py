@@ -35,3 +35,19 @@ def test_dau_stream_from_the_command_line(spark, scratch):
     got = read_dau_index(spark, f"{scratch}/out/index").select(
         "mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts")
     assert _rows(got) == _rows(batch.dau_first_launch(spark, folder))
+
+
+def test_dimension_jobs_replace_the_snapshot_in_place(spark, scratch):
+    folder = tables("odd")
+    for job, table, records_table, plan in (
+            ("user-dim", "user_dim", "maxwell_records", batch.user_dim_upsert),
+            ("province-dim", "province_dim", "canal_records", batch.province_dim_upsert)):
+        dim = f"{scratch}/{table}"
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(dim)
+        args = ["batch", job, "--records", f"{folder}/{records_table}.parquet",
+                "--dim", dim, "--out", dim]
+        main(args, spark)
+        want = plan(spark, folder)
+        assert _rows(spark.read.parquet(dim).select(*want.columns)) == _rows(want)
+        main(args, spark)  # the same changes again change nothing
+        assert _rows(spark.read.parquet(dim).select(*want.columns)) == _rows(want)

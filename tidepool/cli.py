@@ -29,7 +29,8 @@ from tidepool.sources.topics import read_records
 from tidepool.streaming import jobs as stream_jobs
 from tidepool.streaming.sources import stream_kafka, stream_records
 
-BATCH_JOBS = ("logs", "dau", "canal", "maxwell")
+BATCH_JOBS = ("logs", "dau", "canal", "maxwell", "user-dim", "province-dim")
+LEDGER_JOBS = ("dau", "canal", "maxwell")
 STREAM_JOBS = ("logs", "dau", "dau-expiry", "daily-count", "canal", "maxwell")
 
 
@@ -39,8 +40,10 @@ def _parser() -> argparse.ArgumentParser:
     b = sub.add_parser("batch", help="run a batch job over stored records")
     b.add_argument("job", choices=BATCH_JOBS)
     b.add_argument("--records", required=True, help="stored record table (Parquet)")
-    b.add_argument("--out", required=True, help="output folder")
-    b.add_argument("--ledger", required=True, help="offset ledger table")
+    b.add_argument("--out", required=True,
+                   help="output folder (for a dimension: where the merged table goes)")
+    b.add_argument("--ledger", help="offset ledger table (dau, canal and maxwell jobs)")
+    b.add_argument("--dim", help="dimension table to merge into (user-dim, province-dim)")
     b.add_argument("--batch", default="0", help="name of this batch's output folders")
     b.add_argument("--tz", default="UTC", help="time zone of event days and hours")
     b.add_argument("--no-resume", action="store_true",
@@ -65,6 +68,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     records = read_records(spark, args.records)
+    if args.job in ("user-dim", "province-dim"):
+        if not args.dim:
+            raise SystemExit(f"--dim is required for {args.job}")
+        run = batch_jobs.run_user_dim_job if args.job == "user-dim" else \
+            batch_jobs.run_province_dim_job
+        run(spark, records, args.dim, args.out)
+        return
+    if args.job in LEDGER_JOBS and not args.ledger:
+        raise SystemExit(f"--ledger is required for {args.job}")
     paths = batch_jobs.JobPaths(args.out, args.ledger, args.batch)
     resume = not args.no_resume
     mode = args.on_error

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators import cdc, dau, logs, offsets
+from tidepool.operators import cdc, dau, dims, logs, offsets
 from tidepool.operators.errors import QUARANTINE, check_mode, raise_on_rejects
 from tidepool.sinks.archive import write_archive
 from tidepool.sinks.docs import append_earlier_docs
 from tidepool.sinks.ledger import commit_offsets, read_ledger
+from tidepool.sinks.tables import replace_table
 from tidepool.sinks.topics import unkeyed
 from tidepool.sources.topics import distinct_records, from_positions
 
@@ -140,3 +141,22 @@ def run_maxwell_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     _route_job(spark, records, paths, group, parsed, routed,
                ["partition", "offset", "topic", "key", "value", "type"],
                ["partition", "offset"], on_error)
+
+
+def run_user_dim_job(spark: SparkSession, records: DataFrame, dim_path: str,
+                     out_path: str | None = None) -> None:
+    """Merge the Maxwell user changes in ``records`` into the user dimension
+    at ``dim_path`` and write the result to ``out_path`` (by default over
+    the dimension itself: the rows are checkpointed first, so the rewrite
+    never reads the files it replaces). Running it again over the same
+    changes gives the same dimension."""
+    merged = dims.user_upsert(spark.read.parquet(dim_path), records)
+    replace_table(merged, out_path or dim_path)
+
+
+def run_province_dim_job(spark: SparkSession, records: DataFrame, dim_path: str,
+                         out_path: str | None = None) -> None:
+    """Merge the Canal province changes in ``records`` into the province
+    dimension at ``dim_path``, written as :func:`run_user_dim_job` does."""
+    merged = dims.province_upsert(spark.read.parquet(dim_path), records)
+    replace_table(merged, out_path or dim_path)
