@@ -29,11 +29,6 @@ def upsert_docs(existing: DataFrame, new: DataFrame) -> DataFrame:
     return picked.select(*DOC_KEY, *[F.col(f"_doc.{c}").alias(c) for c in rest])
 
 
-def touched_indexes(new: DataFrame) -> DataFrame:
-    """The indexes a batch of new documents writes to."""
-    return new.select("_index").distinct()
-
-
 def with_fresh_ids(docs: DataFrame) -> DataFrame:
     """Every row as a new document with a freshly generated ``_id``."""
     return docs.withColumn("_id", F.expr("uuid()"))

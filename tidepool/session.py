@@ -8,7 +8,6 @@ a lost executor or a restarted driver finds the state again.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,12 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for local-only helpers."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
