@@ -31,7 +31,7 @@ def test_dau_stream_from_the_command_line(spark, scratch):
     os.makedirs(src)
     shutil.copy(f"{folder}/log_records.parquet", src)
     main(["stream", "dau", "--records-dir", src, "--out", f"{scratch}/out",
-          "--checkpoint", f"{scratch}/ck", "--available-now"], spark)
+          "--checkpoint", f"{scratch}/ck", "--available-now", "--max-per-trigger", "1"], spark)
     got = read_dau_index(spark, f"{scratch}/out/index").select(
         "mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts")
     assert _rows(got) == _rows(batch.dau_first_launch(spark, folder))

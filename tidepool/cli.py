@@ -63,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tz", default="UTC", help="time zone of event days and hours")
     s.add_argument("--available-now", action="store_true",
                    help="process what is there, then stop")
+    s.add_argument("--max-per-trigger", type=int,
+                   help="most Kafka offsets (or record files) one micro-batch reads")
     return p
 
 
@@ -97,8 +99,10 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, b
     if args.kafka:
         if not args.topic:
             raise SystemExit("--topic is required with --kafka")
-        return stream_kafka(spark, args.topic, args.kafka, args.starting_offsets), False
-    return stream_records(spark, args.records_dir), True
+        return stream_kafka(spark, args.topic, args.kafka, args.starting_offsets,
+                            args.max_per_trigger), False
+    return stream_records(spark, args.records_dir,
+                          max_files_per_trigger=args.max_per_trigger), True
 
 
 def start_stream(spark: SparkSession, args: argparse.Namespace) -> list:
