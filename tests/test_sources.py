@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidepool.plans import batch
 from tidepool.sinks.topics import to_topic_tables, unkeyed
 from tidepool.sources.topics import distinct_records, first_records, starting_offsets_json
 
+from .conftest import tables
 from .frames import records
 
 
@@ -46,3 +48,10 @@ def test_topic_tables_keep_one_folder_per_topic(spark, scratch):
     back = spark.read.parquet(f"{scratch}/topics")
     assert sorted((r.topic, r.offset, r.key) for r in back.collect()) == [("T1", 1, None),
                                                                          ("T2", 2, None)]
+
+
+def test_query_rows_as_json_follow_aliases(spark):
+    df = batch.jdbc_query_json(spark, tables("odd"),
+                               "SELECT id, login_name AS login, NULL AS gone FROM {user_dim}")
+    row = df.orderBy("id").first()
+    assert set(json.loads(row.json)) == {"id", "login"}

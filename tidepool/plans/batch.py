@@ -277,11 +277,15 @@ def order_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Operational database ------------------------------------------------------
 
-def jdbc_query_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every user row as one JSON object keyed by column name.
-
-    The stored ``user_dim`` stands for the result of ``SELECT * FROM
-    user_dim``; :func:`tidepool.sources.jdbc.jdbc_query_scan` reads the same
-    result from a live database.
+def jdbc_query_json(spark: SparkSession, tables_dir: str,
+                    query: str = "SELECT * FROM {user_dim}") -> DataFrame:
+    """Each result row of ``query`` as one JSON object keyed by column name
+    (or alias), beside the row's ``id``.
+
+    The stored ``user_dim`` stands for the operational table: ``query`` runs
+    on Spark SQL with ``{user_dim}`` bound to it.
+    :func:`tidepool.sources.jdbc.jdbc_query_scan` runs the same query text
+    on a live database.
     """
-    return rows_as_json(read_table(spark, tables_dir, "user_dim"), key="id")
+    result = spark.sql(query, user_dim=read_table(spark, tables_dir, "user_dim"))
+    return rows_as_json(result, key="id")
