@@ -44,8 +44,8 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resumed(spark: SparkSession, tables_dir: str, name: str, group: str,
-             spread_out: bool = True) -> DataFrame:
-    topic = offsets.GROUP_TOPICS[group]
+             spread_out: bool = True, topic: str | None = None) -> DataFrame:
+    topic = topic or offsets.GROUP_TOPICS[group]
     positions = offsets.ledger_lookup(_ledger(spark, tables_dir), group, topic)
     return from_positions(_records(spark, tables_dir, name, spread_out), positions)
 
@@ -161,9 +161,9 @@ def offset_ledger_lookup(spark: SparkSession, tables_dir: str,
 
 
 def topic_scan_from_offsets(spark: SparkSession, tables_dir: str,
-                            group: str = "dau_consumer") -> DataFrame:
-    """App-log records from the group's stored positions onward."""
-    recs = distinct_records(_resumed(spark, tables_dir, LOG_TABLE, group, False))
+                            group: str = "dau_consumer", topic: str = "app_log") -> DataFrame:
+    """App-log records from the group's stored positions in ``topic`` onward."""
+    recs = distinct_records(_resumed(spark, tables_dir, LOG_TABLE, group, False, topic))
     return recs.select("partition", "offset", "timestamp", "value")
 
 
