@@ -40,14 +40,14 @@ def test_starting_offsets_from_stored_positions(spark):
 
 def test_topic_tables_keep_one_folder_per_topic(spark, scratch):
     recs = records(spark, [(0, 1, '{"a":1}'), (0, 2, '{"b":2}')])
-    out = unkeyed(recs.select("partition", "offset", "value",
-                              F.when(F.col("offset") == 1, "T1").otherwise("T2").alias("topic")))
+    topic = F.when(F.col("offset") == 1, "TOPIC_A").otherwise("TOPIC_B").alias("topic")
+    out = unkeyed(recs.select("partition", "offset", "value", topic))
     to_topic_tables(out, f"{scratch}/topics")
     folders = sorted(f for f in os.listdir(f"{scratch}/topics") if f.startswith("topic="))
-    assert folders == ["topic=T1", "topic=T2"]
+    assert folders == ["topic=TOPIC_A", "topic=TOPIC_B"]
     back = spark.read.parquet(f"{scratch}/topics")
-    assert sorted((r.topic, r.offset, r.key) for r in back.collect()) == [("T1", 1, None),
-                                                                         ("T2", 2, None)]
+    got = sorted((r.topic, r.offset, r.key) for r in back.collect())
+    assert got == [("TOPIC_A", 1, None), ("TOPIC_B", 2, None)]
 
 
 def test_query_rows_as_json_follow_aliases(spark):
