@@ -1,3 +1,5 @@
 -- The first hundred distinct app-log records in partition, offset order.
-SELECT DISTINCT "partition", "offset", "timestamp", value FROM log_records
+-- Instants are given as UTC wall-clock times without a zone.
+SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM log_records
 ORDER BY "partition", "offset" LIMIT 100

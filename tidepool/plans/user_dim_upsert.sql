@@ -23,7 +23,9 @@ ch AS (
                              ORDER BY ts DESC NULLS LAST, xid DESC NULLS LAST,
                                       "partition" DESC, "offset" DESC) = 1
 )
-SELECT id, login_name, nick_name, user_level, birthday, gender, create_time, operate_time
+-- Instants are given as UTC wall-clock times without a zone.
+SELECT id, login_name, nick_name, user_level, birthday, gender,
+       timezone('UTC', create_time) AS create_time, timezone('UTC', operate_time) AS operate_time
 FROM user_dim WHERE id NOT IN (SELECT id FROM ch)
 UNION ALL
 SELECT id,
@@ -32,6 +34,8 @@ SELECT id,
        json_extract_string(d, '$.user_level') AS user_level,
        TRY_CAST(json_extract_string(d, '$.birthday') AS DATE) AS birthday,
        json_extract_string(d, '$.gender') AS gender,
-       try_strptime(json_extract_string(d, '$.create_time') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS create_time,
-       try_strptime(json_extract_string(d, '$.operate_time') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS operate_time
+       timezone('UTC', try_strptime(json_extract_string(d, '$.create_time') || ' +0800',
+                                    '%Y-%m-%d %H:%M:%S %z')) AS create_time,
+       timezone('UTC', try_strptime(json_extract_string(d, '$.operate_time') || ' +0800',
+                                    '%Y-%m-%d %H:%M:%S %z')) AS operate_time
 FROM ch WHERE type <> 'delete'
