@@ -11,12 +11,11 @@ each key is written about once (a device's first launch of a day).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.docs import DOC_KEY, with_fresh_ids
-from tidepool.sinks.tables import in_touched_partitions, merge_into, table_exists
+from tidepool.sinks.tables import append_batch, append_earlier, merge_into
 
 
 def upsert_index(spark: SparkSession, path: str, docs: DataFrame,
@@ -47,9 +46,7 @@ def append_index_batch(docs: DataFrame, path: str, batch: int | str) -> None:
     same batch overwrites just those folders, so the write is safe to
     repeat. Nothing already stored is rewritten, whatever the index size.
     """
-    (docs.withColumn("_batch", F.lit(str(batch)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_index", "_batch").parquet(path))
+    append_batch(docs, path, ["_index"], batch)
 
 
 def append_earlier_docs(spark: SparkSession, path: str, docs: DataFrame,
@@ -61,17 +58,7 @@ def append_earlier_docs(spark: SparkSession, path: str, docs: DataFrame,
     documents go to are read; nothing is rewritten. A rerun of a batch finds
     its own documents stored and appends nothing new.
     """
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if table_exists(spark, path):
-            stored = spark.read.parquet(path).select(*DOC_KEY, *first_by)
-            stored = in_touched_partitions(stored, docs, ["_index"])
-            best = stored.groupBy(*DOC_KEY).agg(F.min(F.struct(*first_by)).alias("_stored"))
-            earlier = F.col("_stored").isNull() | (F.struct(*first_by) < F.col("_stored"))
-            docs = docs.join(best, DOC_KEY, "left").filter(earlier).drop("_stored")
-        append_index_batch(docs, path, batch)
-    finally:
-        docs.unpersist()
+    append_earlier(spark, path, docs, DOC_KEY, ["_index"], first_by, batch)
 
 
 def current_docs(stored: DataFrame, first_by: list[str]) -> DataFrame:
