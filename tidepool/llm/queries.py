@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (bpe, html_text, phrase_index, quality_model, quality_rules, shards, token_counts)
+from tidepool.llm import (bpe, html_text, near_duplicates, phrase_index, quality_model, quality_rules,
+                          repeated_passages, shards, token_counts)
 from tidepool.session import checkpoint_root
 
 SHARDS = {"regions": 3, "racks": 2, "shards_per_rack": 4}
@@ -105,3 +106,16 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated"),
                     F.size("near_items").cast("long").alias("n_near_items")))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more
+    that occur earlier in the table."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return (repeated_passages.remove_repeats(docs)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, by shingles of four words."""
+    return near_duplicates.find_near_duplicates(read(spark, tables_dir, "documents"), width=4)
