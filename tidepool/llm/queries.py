@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (bpe, html_text, near_duplicates, phrase_index, quality_model, quality_rules,
+from tidepool.llm import (bpe, fuzzy_lines, html_text, near_duplicates, phrase_index,
+                          quality_model, quality_rules,
                           repeated_passages, shards, token_counts)
 from tidepool.session import checkpoint_root
 
@@ -119,3 +120,10 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates, by shingles of four words."""
     return near_duplicates.find_near_duplicates(read(spark, tables_dir, "documents"), width=4)
+
+
+def lines_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier line, exactly or
+    nearly."""
+    return fuzzy_lines.drop_repeated_lines(
+        read(spark, tables_dir, "documents").select("doc_id", "text"))
