@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.llm import bpe, token_counts
 
@@ -28,9 +27,9 @@ def test_pieces_encode_like_the_whole(encoding, size):
 
 
 def test_round_trip(spark, encoding):
-    docs = spark.createDataFrame(enumerate(TEXTS), "doc_id int, text string")
-    rows = (docs.withColumn("ids", bpe.encode(spark, F.col("text"), RANKS))
-            .withColumn("back", bpe.decode(spark, F.col("ids"), RANKS)).collect())
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)],
+                                 "doc_id int, text string, back string")
+    rows = bpe.decode(bpe.encode(docs, "text", RANKS, "ids"), "ids", RANKS, "back").collect()
     for row in rows:
         text = row.text or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == encoding.encode_ordinary(text)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import tiktoken
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType
+
+from tidepool.llm.staging import add_column
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -63,28 +64,25 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode(spark: SparkSession, text: Column, rank_file: str) -> Column:
-    """Packed token ids of each text. Null and empty texts give no ids."""
-    ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
+def encode(df: DataFrame, text: str, rank_file: str, column: str = "token_ids") -> DataFrame:
+    """``df`` with the packed token ids of each text. Null and empty texts give
+    no ids."""
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def prepare() -> Callable[[str | None], bytes]:
         encoding = load_encoding(ranks.value)
-        for texts in batches:
-            yield pd.Series([encode_text(encoding, t).astype("<u4").tobytes()
-                             for t in texts], dtype=object)
+        return lambda t: encode_text(encoding, t).astype("<u4").tobytes()
 
-    # Marked so that the optimizer never evaluates it twice for two uses.
-    return F.pandas_udf(run, "binary").asNondeterministic()(text)
+    return add_column(df, text, column, BinaryType(), prepare)
 
 
-def decode(spark: SparkSession, ids: Column, rank_file: str) -> Column:
-    """The raw bytes that packed token ids stand for; null gives no bytes."""
-    ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
+def decode(df: DataFrame, ids: str, rank_file: str, column: str = "decoded") -> DataFrame:
+    """``df`` with the raw bytes that packed token ids stand for; null ids give
+    no bytes."""
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def prepare() -> Callable[[bytes | None], bytes]:
         encoding = load_encoding(ranks.value)
-        for packed in batches:
-            yield pd.Series([encoding.decode_bytes(np.frombuffer(p or b"", "<u4").tolist())
-                             for p in packed], dtype=object)
+        return lambda packed: encoding.decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
 
-    return F.pandas_udf(run, "binary").asNondeterministic()(ids)
+    return add_column(df, ids, column, BinaryType(), prepare)

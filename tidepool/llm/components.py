@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_root
+from tidepool.llm.staging import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the graph, and every round is
     checkpointed. Loops, repeated links and null ends are ignored.
     """
-    checkpoint_root(links.sparkSession)
     a, b = links.columns
-    state = (links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-             .distinct().checkpoint())
+    state = stage(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+                  .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+                  .distinct())
     before = None
     while True:
         both = state.union(state.select("low", "high")).toDF("node", "next")
@@ -29,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = (both.join(least, "node").where("next > node")
                   .select(F.col("next").alias("node"), F.col("least").alias("next")).distinct())
         known = larger.groupBy("node").agg(F.min("next").alias("least"))
-        state = (larger.join(known, "node").where("next != least")
-                 .select(F.col("next").alias("high"), F.col("least").alias("low"))
-                 .union(known).distinct().checkpoint())
+        state = stage(larger.join(known, "node").where("next != least")
+                      .select(F.col("next").alias("high"), F.col("least").alias("low"))
+                      .union(known).distinct())
         now = state.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             break

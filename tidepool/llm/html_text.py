@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import join_small
-from tidepool.session import checkpoint_root
+from tidepool.llm.staging import join_staged, stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)"
@@ -200,11 +199,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
         return pd.Series([text_below(h, a) for h, a in zip(htmls, agreed, strict=True)],
                          dtype=object)
 
-    checkpoint_root(pages.sparkSession)
-    containers = (agreed_containers(pages, url, html).checkpoint()
-                  .toDF("_host", "_container"))
-    placed = join_small(pages.withColumn("_page_host", host_of(F.col(url))), containers,
-                        F.col("_page_host") == F.col("_host"))
+    containers = stage(agreed_containers(pages, url, html).toDF("_host", "_container"))
+    placed = join_staged(pages.withColumn("_page_host", host_of(F.col(url))), containers,
+                         F.col("_page_host") == F.col("_host"))
     extracted = F.pandas_udf(extract, "string")
     return (placed.withColumn(column, extracted(F.col(html), F.col("_container")))
             .drop("_page_host", "_host", "_container"))

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.hashing import Hashes, mix
-from tidepool.operators.joins import join_small
-from tidepool.session import checkpoint_root
+from tidepool.llm.staging import join_staged, stage
 
 SHINGLE = 5
 # Links need this many hundredths of the union in common.
@@ -197,19 +196,18 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     its own text. Rows without a key are kept if nothing with a key is linked
     to them.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = describe(docs, key, text, width).checkpoint()
+    rows = stage(describe(docs, key, text, width))
     nodes = (rows.where("digest is not null").groupBy("digest")
              .agg(F.min("key").alias("first")))
     distinct = (rows.join(nodes.withColumnRenamed("digest", "node"),
                           F.col("digest").eqNullSafe(F.col("node")) & (F.col("key") == F.col("first")))
                 .dropDuplicates(["digest"]).select("digest", "key", "size", "bands"))
     clusters = candidate_clusters(distinct)
-    wanted = (distinct.select(F.col("digest").alias("node"), "key", "size")
-              .join(clusters, F.col("node") == F.col("digest"))
-              .select("digest", "cluster", "size", F.col("key").alias("_key")).checkpoint())
-    members = (join_small(docs.select(F.col(key).alias("_doc"), F.col(text).alias("text")), wanted,
-                          F.col("_doc") == F.col("_key"), "inner")
+    wanted = stage(distinct.select(F.col("digest").alias("node"), "key", "size")
+                   .join(clusters, F.col("node") == F.col("digest"))
+                   .select("digest", "cluster", "size", F.col("key").alias("_key")))
+    members = (join_staged(docs.select(F.col(key).alias("_doc"), F.col(text).alias("text")), wanted,
+                           F.col("_doc") == F.col("_key"), "inner")
                .select("digest", "cluster", "size", "text"))
     groups = connected_components(confirmed_links(members, width, percent)).toDF("node", "group")
     joined = nodes.join(groups, F.col("digest") == F.col("node"), "left").select(

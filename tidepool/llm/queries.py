@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.llm import (bpe, fuzzy_lines, html_text, near_duplicates, phrase_index,
                           quality_model, quality_rules,
                           repeated_passages, shards, token_counts)
-from tidepool.session import checkpoint_root
+from tidepool.llm.staging import stage
 
 SHARDS = {"regions": 3, "racks": 2, "shards_per_rack": 4}
 # Documents that score less are rejected.
@@ -63,9 +63,7 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's statistics and whether the quality rules keep it; the
     cutoffs are certified on the labelled documents of each language."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    measured = quality_rules.add_statistics(docs).drop("text")
-    checkpoint_root(spark)
-    measured = measured.checkpoint()
+    measured = stage(quality_rules.add_statistics(docs).drop("text"))
     labels = (read(spark, tables_dir, "labels").where("doc_id is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     cutoffs = quality_rules.choose_cutoffs(
@@ -80,11 +78,11 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from
     them."""
-    return (read(spark, tables_dir, "documents")
-            .select("doc_id", bpe.encode(spark, F.col("text"), rank_file()).alias("ids"))
-            .withColumn("decoded", bpe.decode(spark, F.col("ids"), rank_file()))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, "text", rank_file()).drop("text")
+    return (bpe.decode(encoded, "token_ids", rank_file())
+            .select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("token_ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
