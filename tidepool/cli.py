@@ -44,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
                    help="output folder (for a dimension: where the merged table goes)")
     b.add_argument("--ledger", help="offset ledger table (dau, canal and maxwell jobs)")
     b.add_argument("--dim", help="dimension table to merge into (user-dim, province-dim)")
-    b.add_argument("--batch", default="0", help="name of this batch's output folders")
+    b.add_argument("--batch", help="name of this batch's output folders (default: made "
+                   "from the offsets it starts at)")
     b.add_argument("--tz", default="UTC", help="time zone of event days and hours")
     b.add_argument("--no-resume", action="store_true",
                    help="read all records instead of resuming from the ledger")

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Put after a message to prove that the message was read to its end.
+END_MARK = "end of message 5f1d7c"
+
 # Characters JSON treats as insignificant white space around a document.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -26,12 +29,17 @@ def parse_object(col: Column | str) -> Column:
     """Parse text that is exactly one JSON object into a VARIANT, else null.
 
     Empty, truncated or otherwise invalid text, arrays and scalars give null.
-    The brace test also refuses trailing text after a complete object.
+    The parser stops after the first complete value, so the text is parsed as
+    the first of two array elements: text after the object makes the array
+    invalid or moves the mark away from second place.
     """
     t = stripped(col)
-    return F.when(
-        t.startswith("{") & t.endswith("}"), F.try_parse_json(t)
-    )
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]')))
+    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == END_MARK,
+                             F.variant_get(p, "$[0]", "variant"))
+    # One-element transform: the parse is used twice but runs once.
+    return F.when(t.startswith("{") & t.endswith("}"),
+                  F.get(F.transform(F.array(pair), whole), 0))
 
 
 def member(v: Column, path: str) -> Column:
@@ -70,8 +78,11 @@ def is_text(v: Column, path: str) -> Column:
 
 
 def integer_text(v: Column, path: str) -> Column:
-    """The member as a BIGINT when it is an integer or a quoted integer."""
-    t = text(v, path)
+    """The member as a BIGINT when it is an integer or a quoted integer.
+
+    ``12.0`` is neither, although its value is whole.
+    """
+    t = F.when(json_type(v, path).isin("BIGINT", "STRING"), text(v, path))
     # \A and \z: whole text only (Java's $ also matches before a last newline).
     return F.when(t.rlike(r"\A-?[0-9]+\z"), t.try_cast("bigint"))
 

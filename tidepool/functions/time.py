@@ -12,28 +12,40 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
-# Epoch milliseconds beyond this magnitude do not fit a Spark timestamp.
-MAX_ABS_EPOCH_MS = 8_000_000_000_000_000
+# Years 1 to 9999, which Spark's dates write as yyyy-MM-dd.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+# The calendar repeats every 400 years.
+CYCLE_DAYS, CYCLE_YEARS = 146_097, 400
 
 
-def in_range(ts_ms: Column) -> Column:
-    """True when ``ts_ms`` can be placed on the calendar."""
-    return F.abs(ts_ms) < F.lit(MAX_ABS_EPOCH_MS)
+def usual(ts_ms: Column) -> Column:
+    """True for years 1 to 9999, with a day to spare for time zones."""
+    return ts_ms.between(FIRST_MS + MS_PER_DAY, LAST_MS - MS_PER_DAY)
 
 
 def local_epoch_ms(ts_ms: Column, tz: str = "UTC") -> Column:
-    """Epoch milliseconds shifted to the wall clock of ``tz``."""
+    """Epoch milliseconds shifted to the wall clock of ``tz``. Instants outside
+    years 1 to 9999 stay in UTC."""
     if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return ts_ms
-    shifted = F.from_utc_timestamp(F.timestamp_millis(ts_ms), F.lit(tz))
-    return F.unix_millis(shifted)
+    shifted = F.from_utc_timestamp(F.timestamp_millis(F.when(usual(ts_ms), ts_ms)), F.lit(tz))
+    return F.coalesce(F.unix_millis(shifted), ts_ms)
 
 
 def day_text(ts_ms: Column, tz: str = "UTC") -> Column:
-    """The day ``yyyy-MM-dd`` of epoch milliseconds in ``tz``."""
+    """The day ``yyyy-MM-dd`` of epoch milliseconds in ``tz``. Later years have
+    as many digits as they need, years before 1 a minus sign."""
     local = local_epoch_ms(ts_ms, tz)
-    days = F.floor(local / F.lit(MS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days).cast("string")
+    near = F.when(usual(ts_ms), local)
+    day = F.date_from_unix_date(F.floor(near / F.lit(MS_PER_DAY)).cast("int")).cast("string")
+    far = F.floor(local.cast("decimal(20,0)") / F.lit(MS_PER_DAY)).cast("long")
+    within = F.date_from_unix_date(F.pmod(far, F.lit(CYCLE_DAYS)).cast("int"))
+    year = F.year(within) + F.floor(far / F.lit(CYCLE_DAYS)) * CYCLE_YEARS
+    sign = F.when(year < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.abs(year).cast("string")
+    padded = F.lpad(digits, F.greatest(F.lit(4), F.length(digits)), F.lit("0"))
+    return F.when(usual(ts_ms), day).otherwise(
+        F.concat(sign, padded, F.date_format(within, "-MM-dd")))
 
 
 def hour_text(ts_ms: Column, tz: str = "UTC") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import integer_text, is_object, present, text, with_parsed_object
-from tidepool.functions.time import day_text, hour_text, in_range
+from tidepool.functions.time import day_text, hour_text
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts"]
 ARRIVAL_ORDER = ["timestamp", "offset", "partition"]
@@ -48,7 +48,7 @@ def parse_start_logs(records: DataFrame, tz: str = "UTC") -> DataFrame:
               .when(~is_start, F.lit(None))
               .when(~common_ok, F.lit("no_common"))
               .when(mid.isNull(), F.lit("no_mid"))
-              .when(ts.isNull() | ~in_range(ts), F.lit("bad_ts")))
+              .when(ts.isNull(), F.lit("bad_ts")))
     parsed = df.select(
         "topic", "partition", "offset", "timestamp", "value",
         F.coalesce(is_start, F.lit(False)).alias("is_start"),
@@ -145,9 +145,11 @@ def daily_device_sketches(start_logs: DataFrame, lg_k: int = SKETCH_LG_K) -> Dat
     Sketches are small binary values that merge with ``hll_union_agg``,
     so days, or stored sketches of earlier batches, combine without
     revisiting any log. Built per task and merged after the shuffle: no
-    device id is shuffled, and repeated records change nothing.
+    device id is shuffled, and repeated records change nothing. Ids get a
+    prefix because sketches pass over empty text.
     """
-    return start_logs.groupBy("dt").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
+    device = F.concat(F.lit("mid:"), "mid")
+    return start_logs.groupBy("dt").agg(F.hll_sketch_agg(device, lg_k).alias("sketch"))
 
 
 def approx_daily_device_counts(start_logs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

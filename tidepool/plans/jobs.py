@@ -9,9 +9,11 @@ batch that failed before its commit repeats nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, dau, dims, logs, offsets
 from tidepool.operators.errors import QUARANTINE, check_mode, raise_on_rejects
@@ -25,11 +27,13 @@ from tidepool.sources.topics import distinct_records, from_positions
 
 @dataclass
 class JobPaths:
-    """Where a job writes. ``batch`` names this run's output folders, so a
-    rerun of the same batch overwrites them instead of adding copies."""
+    """Where a job writes. ``batch`` names this run's output folders. By default
+    the name comes from where the batch starts: a rerun of a batch that failed
+    before its commit starts at the same place and overwrites its folders, and
+    the next batch gets folders of its own."""
     out_dir: str
     ledger: str
-    batch: str = "0"
+    batch: str | None = None
 
     def part(self, name: str) -> str:
         return f"{self.out_dir}/{name}/batch={self.batch}"
@@ -42,18 +46,50 @@ def resume(spark: SparkSession, records: DataFrame, ledger_path: str, group: str
     return from_positions(records, positions)
 
 
+def named_batch(paths: JobPaths, starts: DataFrame) -> JobPaths:
+    """``paths`` with a batch name made from the start of each topic partition
+    (``topic, partition, offset``; as many rows as there are partitions)."""
+    if paths.batch is not None:
+        return paths
+    places = sorted((str(t), p or 0, o or 0) for t, p, o in starts.collect())
+    digest = hashlib.sha256(repr(places).encode()).hexdigest()[:16]
+    return replace(paths, batch=f"from-{digest}")
+
+
+def _start(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str,
+           from_ledger: bool) -> tuple[DataFrame, JobPaths]:
+    """The records to process and the batch's paths."""
+    topic = offsets.GROUP_TOPICS[group]
+    if not from_ledger:
+        return records, named_batch(paths, first_offsets(records))
+    stored = offsets.ledger_lookup(read_ledger(spark, paths.ledger), group, topic)
+    starts = stored.select(F.lit(topic), "partition_id", "topic_offset")
+    return resume(spark, records, paths.ledger, group, topic), named_batch(paths, starts)
+
+
+def first_offsets(records: DataFrame) -> DataFrame:
+    """Where each partition of ``records`` starts: its first offset, or for
+    records without offsets the time of the first one."""
+    return records.groupBy("topic", "partition").agg(
+        F.coalesce(F.min("offset"), F.min(F.unix_millis("timestamp"))).alias("offset"))
+
+
 def _commit(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str) -> None:
     commit_offsets(spark, paths.ledger, records, group, offsets.GROUP_TOPICS[group])
 
 
 def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 start_topic: str = logs.START_TOPIC,
-                event_topic: str = logs.EVENT_TOPIC, on_error: str = QUARANTINE) -> None:
+                event_topic: str = logs.EVENT_TOPIC, on_error: str = QUARANTINE,
+                copies: bool = True) -> None:
     """Archive app logs by arrival day, publish launch and event logs to
     their topics and quarantine malformed records (or, with
-    ``on_error="fail"``, fail on the first one before writing anything)."""
+    ``on_error="fail"``, fail on the first one before writing anything).
+    Pass ``copies=False`` for records without offsets, such as the lines of log
+    files: each of them counts."""
     check_mode(on_error)
-    recs = distinct_records(records).persist()
+    paths = named_batch(paths, first_offsets(records))
+    recs = (distinct_records(records) if copies else records).persist()
     try:
         rejects = logs.log_rejects(recs)
         if on_error != QUARANTINE:
@@ -81,10 +117,11 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     Read the index with :func:`tidepool.sinks.docs.read_first_docs` (or
     ``read_dau_index``)."""
     check_mode(on_error)
-    if resume_from_ledger:
-        records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
+    records, paths = _start(spark, records, paths, group, resume_from_ledger)
     parsed = dau.parse_start_logs(records, tz).persist()
     try:
+        if parsed.isEmpty():
+            return
         rejects = dau.start_log_rejects(parsed).dropDuplicates(["topic", "partition", "offset"])
         if on_error != QUARANTINE:
             raise_on_rejects(rejects)
@@ -92,7 +129,8 @@ def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
         append_earlier_docs(spark, f"{paths.out_dir}/index", dau.dau_index_route(rows),
                             dau.ARRIVAL_COLUMNS, paths.batch)
         rejects.write.mode("overwrite").parquet(paths.part("rejects"))
-        _commit(spark, records, paths, group)
+        # From the rows processed: the source may hold newer records by now.
+        _commit(spark, parsed, paths, group)
     finally:
         parsed.unpersist()
 
@@ -102,13 +140,16 @@ def _route_job(spark: SparkSession, records: DataFrame, paths: JobPaths, group:
                order: list[str], on_error: str) -> None:
     parsed = parsed.persist()
     try:
+        if parsed.isEmpty():
+            return
         if on_error != QUARANTINE:
             raise_on_rejects(cdc.rejects(parsed))
         # Each output file holds its rows in source order.
         (routed.select(*columns).sortWithinPartitions(*order)
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
         cdc.rejects(parsed).write.mode("overwrite").parquet(paths.part("rejects"))
-        _commit(spark, records, paths, group)
+        # From the rows processed: the source may hold newer records by now.
+        _commit(spark, parsed, paths, group)
     finally:
         parsed.unpersist()
 
@@ -119,8 +160,7 @@ def run_canal_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     """Route Canal rows to per-table topics in ``topics/``, quarantine bad
     envelopes in ``rejects/`` and commit the group's offsets after both."""
     check_mode(on_error)
-    if resume_from_ledger:
-        records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
+    records, paths = _start(spark, records, paths, group, resume_from_ledger)
     parsed = cdc.parse_canal(distinct_records(records))
     routed = cdc.route(cdc.explode_canal(parsed), cdc.CANAL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
@@ -134,8 +174,7 @@ def run_maxwell_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     """Route Maxwell rows (bootstrap markers skipped) to per-table topics,
     quarantine bad messages and commit the group's offsets after both."""
     check_mode(on_error)
-    if resume_from_ledger:
-        records = resume(spark, records, paths.ledger, group, offsets.GROUP_TOPICS[group])
+    records, paths = _start(spark, records, paths, group, resume_from_ledger)
     parsed = cdc.parse_maxwell(distinct_records(records))
     routed = cdc.route(cdc.maxwell_rows(parsed), cdc.MAXWELL_PREFIX)
     _route_job(spark, records, paths, group, parsed, routed,
