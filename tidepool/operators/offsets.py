@@ -55,20 +55,20 @@ def ledger_lookup(ledger: DataFrame, group: str, topic: str) -> DataFrame:
             .select("partition_id", "topic_offset"))
 
 
-def ledger_commit(ledger: DataFrame, ranges: DataFrame,
+def ledger_commit(ledger: DataFrame, ends: DataFrame,
                   groups: DataFrame) -> DataFrame:
     """The ledger after committing a processed batch.
 
-    ``ranges`` has ``topic, partition, until_offset`` for the partitions in
-    the batch; ``groups`` maps ``group_id`` to the ``topic`` it consumes.
+    ``ends`` has ``topic, partition, end_offset`` for the partitions in the
+    batch; ``groups`` maps ``group_id`` to the ``topic`` it consumes.
     Each group's entry for a partition in the batch becomes that partition's
-    ``until_offset``; every other entry is kept. Committing the same batch
+    ``end_offset``; every other entry is kept. Committing the same batch
     twice gives the same ledger.
     """
-    new = (ranges.join(groups, "topic")
+    new = (ends.join(groups, "topic")
            .select("group_id", "topic",
                    F.col("partition").alias("partition_id"),
-                   F.col("until_offset").alias("topic_offset")))
+                   F.col("end_offset").alias("topic_offset")))
     # One read of each side: union, then per entry the new value if any.
     both = (ledger.select(*LEDGER_COLUMNS, F.lit(0).alias("_src"))
             .unionByName(new.select(*LEDGER_COLUMNS, F.lit(1).alias("_src"))))

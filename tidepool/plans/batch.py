@@ -135,7 +135,7 @@ def doc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic positions -----------------------------------------------------------
 
 def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = [_records(spark, tables_dir, n) for n in (LOG_TABLE, CANAL_TABLE, MAXWELL_TABLE)]
+    frames = [_records(spark, tables_dir, n, spread_out=False) for n in (LOG_TABLE, CANAL_TABLE, MAXWELL_TABLE)]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -149,9 +149,9 @@ def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offset_ledger_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after committing all stored records as one batch."""
-    ranges = offsets.offset_ranges(_all_records(spark, tables_dir))
+    ends = offsets.end_offsets(_all_records(spark, tables_dir))
     groups = offsets.group_topic_map(spark, offsets.GROUP_TOPICS)
-    return offsets.ledger_commit(_ledger(spark, tables_dir), ranges, groups)
+    return offsets.ledger_commit(_ledger(spark, tables_dir), ends, groups)
 
 
 def offset_ledger_lookup(spark: SparkSession, tables_dir: str,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 
 def write_archive(lines: DataFrame, path: str, batch: str = "0") -> None:
@@ -19,13 +18,3 @@ def write_archive(lines: DataFrame, path: str, batch: str = "0") -> None:
     (lines.select("ingest_date", F.lit(batch).alias("batch"), "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date", "batch").text(path))
-
-
-def stream_archive(lines: DataFrame, path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Append each log once, through the file sink's exactly-once log."""
-    w = (lines.select("ingest_date", "line").writeStream
-         .format("text").partitionBy("ingest_date")
-         .option("path", path).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
