@@ -38,7 +38,7 @@ def day_text(ts_ms: Column, tz: str = "UTC") -> Column:
     local = local_epoch_ms(ts_ms, tz)
     near = F.when(usual(ts_ms), local)
     day = F.date_from_unix_date(F.floor(near / F.lit(MS_PER_DAY)).cast("int")).cast("string")
-    far = F.floor(local.cast("decimal(20,0)") / F.lit(MS_PER_DAY)).cast("long")
+    far = day_number(ts_ms, tz)
     within = F.date_from_unix_date(F.pmod(far, F.lit(CYCLE_DAYS)).cast("int"))
     year = F.year(within) + F.floor(far / F.lit(CYCLE_DAYS)) * CYCLE_YEARS
     sign = F.when(year < 0, F.lit("-")).otherwise(F.lit(""))
@@ -58,3 +58,10 @@ def hour_text(ts_ms: Column, tz: str = "UTC") -> Column:
 def utc_day_of_timestamp(ts: Column) -> Column:
     """The UTC day ``yyyy-MM-dd`` of a TIMESTAMP column."""
     return day_text(F.unix_millis(ts), "UTC")
+
+
+def day_number(ts_ms: Column, tz: str = "UTC") -> Column:
+    """Days from 1970-01-01 to the day of epoch milliseconds in ``tz``."""
+    # Decimal: a double cannot hold every far-off instant.
+    local = local_epoch_ms(ts_ms, tz).cast("decimal(20,0)")
+    return F.floor(local / F.lit(MS_PER_DAY)).cast("long")

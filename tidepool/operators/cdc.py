@@ -18,7 +18,7 @@ the batch. All of this is narrow: no shuffle before the sink, so the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import (compact_object, is_object, is_text, text,
@@ -176,3 +176,79 @@ def canal_snapshot(records: DataFrame) -> DataFrame:
                             ["type", "row_json"])
     return (latest.filter(~F.coalesce(F.col("type") == F.lit("DELETE"), F.lit(False)))
             .select("table", "id", "row_json", F.col("type").alias("last_type")))
+
+
+MAXWELL_ORDER = ["ts", "xid", "partition", "offset"]
+
+
+def maxwell_changes(records: DataFrame) -> DataFrame:
+    """Changed rows with an id, from accepted Maxwell messages."""
+    rows = maxwell_rows(parse_maxwell(records))
+    return rows.withColumn("id", row_id()).filter(F.col("id").isNotNull())
+
+
+def maxwell_snapshot(records: DataFrame) -> DataFrame:
+    """Current state of every row, per table and id, after applying all
+    Maxwell changes in ``(ts, xid, partition, offset)`` order."""
+    changes = maxwell_changes(records).withColumn("row_json", compact_object(F.col("row")))
+    latest = latest_per_key(changes, ["table", "id"], MAXWELL_ORDER, ["type", "row_json"])
+    return (latest.filter(F.col("type") != "delete")
+            .select("table", "id", "row_json", F.col("type").alias("last_type")))
+
+
+def maxwell_history(records: DataFrame) -> DataFrame:
+    """Every version of every row with the time it was valid: from
+    ``valid_from`` up to, not including, ``valid_to`` (null: still valid).
+
+    Of several changes of a row in one second only the last counts, so
+    versions never overlap. A delete ends a version and starts none.
+    """
+    changes = maxwell_changes(records).withColumn("row_json", compact_object(F.col("row")))
+    last = latest_per_key(changes, ["table", "id", "ts"], MAXWELL_ORDER[1:], ["type", "row_json"])
+    in_time = Window.partitionBy("table", "id").orderBy(F.col("ts").asc_nulls_first())
+    return (last.withColumn("valid_to", F.lead("ts").over(in_time))
+            .filter(F.col("type") != "delete")
+            .select("table", "id", F.col("ts").alias("valid_from"), "valid_to", "row_json"))
+
+
+def plain_number(number: Column) -> Column:
+    """The text of a number without an exponent, needless zeros or plus sign:
+    equal for equal values, however many digits they have. Null for other text."""
+    is_number = number.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    written_out = F.when(number.rlike("[eE]"), number.try_cast("decimal(38,10)").cast("string")).otherwise(number)
+    digits = F.regexp_replace(F.regexp_replace(written_out, r"^([+-]?)0*(?=[0-9.])", "$1"),
+                              r"(\.[0-9]*?)0+$", "$1")
+    bare = F.regexp_replace(F.regexp_replace(digits, r"\.$", ""), r"^\+", "")
+    whole = F.regexp_replace(bare, r"^(-?)(?=\.|$)", "$10")
+    return F.when(is_number, F.when(whole == "-0", F.lit("0")).otherwise(whole))
+
+
+def reconcile(canal: DataFrame, maxwell: DataFrame) -> DataFrame:
+    """Where two snapshots of the same tables disagree.
+
+    One row per key that only one of them has (``only_canal``,
+    ``only_maxwell``) and one per differing member of a key that both have.
+    Canal sends all values as text, so a Maxwell number agrees with a text of
+    the same exact value.
+    """
+    def members(side: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(F.col(side)), "$", "map<string,variant>")
+
+    both = (canal.select("table", "id", F.col("row_json").alias("_c"))
+            .join(maxwell.select("table", "id", F.col("row_json").alias("_m")), ["table", "id"], "full"))
+    one_sided = (F.when(F.col("_m").isNull(), F.lit("only_canal"))
+                 .when(F.col("_c").isNull(), F.lit("only_maxwell")))
+    rows = both.select("table", "id", one_sided.alias("_only"), members("_c").alias("_c"),
+                       members("_m").alias("_m"))
+    names = F.when(F.col("_only").isNotNull(), F.array(F.lit(""))).otherwise(
+        F.array_union(F.map_keys("_c"), F.map_keys("_m")))
+    values = (rows.withColumn("column_name", F.explode(names))
+              .withColumn("_cv", F.try_element_at("_c", F.col("column_name")))
+              .withColumn("_mv", F.try_element_at("_m", F.col("column_name"))))
+    spelled = lambda v: F.coalesce(text(v, "$"), F.to_json(v))
+    c, m = spelled(F.col("_cv")), spelled(F.col("_mv"))
+    m_is_number = ~is_text(F.col("_mv"), "$") & plain_number(m).isNotNull()
+    agree = (c == m) | (m_is_number & (plain_number(c) == plain_number(m)))
+    return (values.filter(F.col("_only").isNotNull() | ~F.coalesce(agree, F.lit(False)))
+            .select("table", "id", "column_name",
+                    F.coalesce("_only", F.lit("differs")).alias("status")))

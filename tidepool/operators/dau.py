@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import integer_text, is_object, present, text, with_parsed_object
-from tidepool.functions.time import day_text, hour_text
+from tidepool.functions.time import day_number, day_text, hour_text
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts"]
 ARRIVAL_ORDER = ["timestamp", "offset", "partition"]
@@ -170,3 +170,21 @@ def counts_by_dimension(dau_rows: DataFrame,
     long = dau_rows.unpivot(["dt"], list(dimensions), "dimension", "value")
     return long.groupBy("dt", "dimension", "value").agg(
         F.count(F.lit(1)).alias("devices"))
+
+
+def retention(start_logs: DataFrame, tz: str = "UTC", after: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Per day, its active ``devices`` and how many of them are active again
+    exactly so many days later (``back_1d``, ``back_7d``).
+
+    Each active day of a device also vouches for the days before it that it is
+    a return to. One aggregate per device and day, combined on the map side,
+    then finds both; no join of the logs with themselves.
+    """
+    shifts = F.explode(F.array(*[F.lit(n) for n in (0, *after)])).alias("_shift")
+    seen = start_logs.select("mid", "dt", day_number(F.col("ts"), tz).alias("_day"), shifts)
+    flags = [F.max(F.col("_shift") == n).cast("int").alias(f"back_{n}d") for n in after]
+    days = (seen.groupBy("mid", (F.col("_day") - F.col("_shift")).alias("_day"))
+            .agg(F.max(F.when(F.col("_shift") == 0, F.col("dt"))).alias("dt"), *flags)
+            .filter(F.col("dt").isNotNull()))
+    return days.groupBy("dt").agg(F.count(F.lit(1)).alias("devices"),
+                                  *[F.sum(f"back_{n}d").alias(f"back_{n}d") for n in after])

@@ -8,10 +8,11 @@ object are set aside with a reason instead of failing the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import present, stripped, with_parsed_object
+from tidepool.functions.json import (integer_text, is_object, present, stripped, text,
+                                     with_parsed_object)
 from tidepool.functions.time import utc_day_of_timestamp
 
 START_TOPIC = "LOG_START"
@@ -52,3 +53,36 @@ def archive_lines(accepted: DataFrame) -> DataFrame:
         "partition", "offset",
         utc_day_of_timestamp(F.col("timestamp")).alias("ingest_date"),
         stripped(F.col("value")).alias("line"))
+
+
+def event_details(records: DataFrame) -> DataFrame:
+    """Event logs unpacked: one row per page view, display, action and error.
+
+    ``kind`` says which, ``pos`` is the place in the log's array (0 for a page
+    or an error) and ``body`` the object itself. Members that are not objects
+    give no row. An action has its own time; everything else has the log's.
+    """
+    log = F.col("_log")
+
+    def one(kind: str, path: str) -> Column:
+        return F.array(F.struct(F.lit(kind).alias("kind"), F.lit(0).alias("pos"),
+                                F.variant_get(log, path, "variant").alias("body")))
+
+    def each(kind: str, path: str) -> Column:
+        items = F.try_variant_get(log, path, "array<variant>")
+        found = F.transform(items, lambda body, i: F.struct(
+            F.lit(kind).alias("kind"), i.cast("int").alias("pos"), body.alias("body")))
+        return F.coalesce(found, F.array().cast("array<struct<kind:string,pos:int,body:variant>>"))
+
+    details = F.concat(one("page", "$.page"), one("error", "$.err"),
+                       each("display", "$.displays"), each("action", "$.actions"))
+    events = with_log(records).filter(log.isNotNull() & ~present(log, "$.start"))
+    rows = (events.select("partition", "offset", text(log, "$.common.mid").alias("mid"),
+                          text(log, "$.common.uid").alias("uid"),
+                          text(log, "$.page.page_id").alias("page_id"),
+                          integer_text(log, "$.ts").alias("_ts"), F.explode(details).alias("_d"))
+            .filter(F.coalesce(is_object(F.col("_d.body")), F.lit(False))))
+    own = F.when(F.col("_d.kind") == "action", integer_text(F.col("_d.body"), "$.ts"))
+    return rows.select("partition", "offset", "_d.kind", "_d.pos", "mid", "uid", "page_id",
+                       F.coalesce(own, F.col("_ts")).alias("ts"),
+                       F.to_json(F.col("_d.body")).alias("body"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators import cdc, dau, dims, docs, logs, offsets, orders
+from tidepool.operators import cdc, dau, dims, docs, funnel, logs, offsets, orders
 from tidepool.sources.jdbc import rows_as_json
 from tidepool.sources.tables import read_table, table_path
 from tidepool.sources.topics import (distinct_records, first_records, from_positions,
@@ -23,6 +23,8 @@ from tidepool.sources.topics import (distinct_records, first_records, from_posit
 LOG_TABLE = "log_records"
 CANAL_TABLE = "canal_records"
 MAXWELL_TABLE = "maxwell_records"
+# The Maxwell topic of the database that Canal follows too.
+TWIN_TABLE = "maxwell_twin_records"
 
 
 def _records(spark: SparkSession, tables_dir: str, name: str,
@@ -58,6 +60,11 @@ def log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select("partition", "offset", "topic", "value")
 
 
+def event_log_unpack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per page view, display, action and error of the event logs."""
+    return logs.event_details(_distinct(spark, tables_dir, LOG_TABLE))
+
+
 def log_archive_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily archive: one line per accepted log, by UTC arrival day."""
     accepted = logs.split_logs(_distinct(spark, tables_dir, LOG_TABLE))
@@ -100,6 +107,11 @@ def dau_daily_count(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Da
     return dau.daily_device_counts(_start_logs(spark, tables_dir, tz))
 
 
+def dau_retention(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Active devices per day, and how many return a day and a week later."""
+    return dau.retention(_start_logs(spark, tables_dir, tz), tz)
+
+
 def dau_approx_count(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Estimated distinct active devices per day (about 0.8% standard error)."""
     return dau.approx_daily_device_counts(_start_logs(spark, tables_dir, tz))
@@ -217,6 +229,22 @@ def cdc_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.canal_snapshot(_records(spark, tables_dir, CANAL_TABLE))
 
 
+def cdc_table_snapshot_maxwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every source row after all Maxwell changes."""
+    return cdc.maxwell_snapshot(_records(spark, tables_dir, TWIN_TABLE))
+
+
+def cdc_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every source row with the time it was valid."""
+    return cdc.maxwell_history(_records(spark, tables_dir, TWIN_TABLE))
+
+
+def cdc_snapshot_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns on which the Canal and Maxwell snapshots disagree."""
+    return cdc.reconcile(cdc_table_snapshot(spark, tables_dir),
+                         cdc_table_snapshot_maxwell(spark, tables_dir))
+
+
 def maxwell_bootstrap_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table as re-read by a Maxwell bootstrap."""
     return dims.bootstrap_users(_records(spark, tables_dir, MAXWELL_TABLE))
@@ -275,6 +303,13 @@ def order_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "user_dim"))
 
 
+def purchase_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed-in users per day, and how many of them ordered and paid that day,
+    by the local time of the order data."""
+    return funnel.daily_funnel(_start_logs(spark, tables_dir, dims.SOURCE_UTC_OFFSET),
+                               _records(spark, tables_dir, MAXWELL_TABLE))
+
+
 # Operational database ------------------------------------------------------
 
 def jdbc_query_json(spark: SparkSession, tables_dir: str,

@@ -34,6 +34,10 @@ RECORD_KEY = ["partition", "offset", "topic"]
 # below this bound and shuffled above it.
 MAX_TOPIC_PARTITIONS = 100_000
 
+# Scans of fewer splits than this (4 GB at Spark's usual split size) may be
+# spread over the cluster.
+FEW_SPLITS = 32
+
 
 def read_records(spark: SparkSession, path: str, spread_out: bool = True) -> DataFrame:
     """Stored records of a topic, as a batch record frame.
@@ -46,17 +50,16 @@ def read_records(spark: SparkSession, path: str, spread_out: bool = True) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch frame over all task slots when its scan has fewer
-    splits than that.
+    """Spread a small batch frame over all task slots.
 
-    Parsing JSON dominates the cost of every job, so a table stored as one
-    large split would otherwise be parsed by a single task. Scans of large
-    tables already have many splits and pass through unchanged.
+    Parsing JSON dominates the cost of every job, so a table stored as a few
+    splits would otherwise be parsed by a few tasks. What is moved is bounded by
+    :data:`FEW_SPLITS`; larger tables are read as their files lie.
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, FEW_SPLITS):
         return df.repartition(slots)
     return df
 
