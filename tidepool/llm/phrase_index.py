@@ -20,9 +20,11 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 WINDOW = 10
 SLACK = 2
@@ -59,8 +61,9 @@ def build_index(docs: DataFrame, key: str, text: str) -> DataFrame:
                              for c in ("terms", "counts", "positions", "covered")),
                            T.StructField("items", T.ArrayType(T.ArrayType(T.StringType()))),
                            T.StructField("near", T.ArrayType(T.ArrayType(T.StringType())))])
+    arrow_schema = to_arrow_schema(schema)
 
-    def row(keys: list, texts: list[str]) -> dict:
+    def row(keys: list, texts: list[str]) -> pa.RecordBatch:
         ids: dict[bytes, int] = {}
         found, lengths, at = [], [], 0
         for t in texts:
@@ -71,25 +74,29 @@ def build_index(docs: DataFrame, key: str, text: str) -> DataFrame:
         terms = np.concatenate(found) if found else np.zeros(0, np.int32)
         order = np.argsort(terms, kind="stable")
         shift = np.repeat(np.arange(len(lengths)) * GAP, lengths)
-        return {"keys": keys, "n_words": lengths, "terms": b" ".join(ids),
-                "counts": np.bincount(terms, minlength=len(ids)).astype("<i4").tobytes(),
-                "positions": (order + shift[order]).astype("<i4").tobytes(),
-                "covered": b"", "items": [[] for _ in keys], "near": [[] for _ in keys]}
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return pa.RecordBatch.from_pylist([{
+            "keys": keys, "n_words": lengths, "terms": b" ".join(ids),
+            "counts": np.bincount(terms, minlength=len(ids)).astype("<i4").tobytes(),
+            "positions": (order + shift[order]).astype("<i4").tobytes(),
+            "covered": b"", "items": [[] for _ in keys], "near": [[] for _ in keys]}], arrow_schema)
+
+    # Arrow batches are read value by value: a task holds Python copies of one
+    # block's texts, not of a whole batch.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, texts, size = [], [], 0
         for batch in batches:
-            for k, t in zip(batch["k"], batch["t"], strict=True):
+            for k, value in zip(*batch.columns, strict=True):
+                t = value.as_py()
                 if keys and size + len(t or "") > BLOCK_BYTES:
-                    yield pd.DataFrame([row(keys, texts)])
+                    yield row(keys, texts)
                     keys, texts, size = [], [], 0
-                keys.append(None if pd.isna(k) else k)
+                keys.append(k.as_py())
                 texts.append(t)
                 size += len(t or "")
         if keys:
-            yield pd.DataFrame([row(keys, texts)])
+            yield row(keys, texts)
 
-    return docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInPandas(run, schema)
+    return docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -196,12 +203,14 @@ def search(index: DataFrame, items: DataFrame, item_key: str, item_text: str,
                            & F.col("name").isNotNull()).collect()
         sent = index.sparkSession.sparkContext.broadcast(phrases_of([tuple(r) for r in part]))
 
-        def run(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_dict("records"):
-                    yield pd.DataFrame([_add_matches(row, sent.value, slack)])
+                for i in range(batch.num_rows):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    yield pa.RecordBatch.from_pylist([_add_matches(row, sent.value, slack)],
+                                                     batch.schema)
 
-        index = index.mapInPandas(run, index.schema)
+        index = index.mapInArrow(run, index.schema)
     return index
 
 
