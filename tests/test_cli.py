@@ -5,6 +5,7 @@ import shutil
 
 from tidepool.cli import main
 from tidepool.plans import batch
+from tidepool.sinks.ledger import read_ledger
 from tidepool.streaming.jobs import read_dau_index
 
 from .conftest import tables
@@ -21,7 +22,7 @@ def test_batch_canal_job_from_the_command_line(spark, scratch):
     want = batch.canal_route(spark, folder)
     got = spark.read.parquet(f"{scratch}/out/topics").select(*want.columns)
     assert _rows(got) == _rows(want)
-    ledger = spark.read.parquet(f"{scratch}/ledger")
+    ledger = read_ledger(spark, f"{scratch}/ledger")
     assert ledger.filter("group_id != 'canal_router'").isEmpty() and ledger.count() > 0
 
 
