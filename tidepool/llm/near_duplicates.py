@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,17 +126,22 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def describe(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """``key, n_shingles, digest, size, bands`` for each row; rows without words
     have no digest and no bands."""
-    def run(texts: pd.Series) -> pd.DataFrame:
+    kind = pa.struct([("n_shingles", pa.int64()), ("digest", pa.int64()), ("size", pa.int64()),
+                      ("bands", pa.list_(pa.int64()))])
+
+    # Texts are read one by one, so a task never copies a whole batch of them.
+    def run(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts:
+            t = t.as_py()
             own = shingles(t, width)
             rows.append((len(own), set_digest(own), len(t), band_keys(samples(own)))
                         if len(own) else (0, None, 0, None))
-        counts, digests, sizes, bands = zip(*rows, strict=True) if rows else ([], [], [], [])
-        return pd.DataFrame({"n_shingles": counts, "digest": pd.array(digests, dtype="Int64"),
-                             "size": sizes, "bands": bands})
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        return pa.StructArray.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
 
-    described = F.pandas_udf(run, "n_shingles bigint, digest bigint, size bigint, bands array<bigint>")
+    described = F.arrow_udf(run, "n_shingles bigint, digest bigint, size bigint, bands array<bigint>")
     return (docs.select(F.col(key).alias("key"), described.asNondeterministic()(text).alias("d"))
             .select("key", "d.*"))
 

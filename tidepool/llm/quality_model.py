@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,10 +146,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 
 def measure(text: Column) -> Column:
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([statistics(t) for t in texts], dtype=object)
+    # Texts are read one by one, so a task never copies a whole batch of them.
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    return F.pandas_udf(run, "array<double>")(text)
+    return F.arrow_udf(run, "array<double>")(text)
 
 
 def score(spark: SparkSession, text: Column, trees: Trees) -> Column:
@@ -157,9 +158,9 @@ def score(spark: SparkSession, text: Column, trees: Trees) -> Column:
     texts get the score of an empty text."""
     model = spark.sparkContext.broadcast(trees)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            x = np.array([statistics(t) for t in texts], float).reshape(len(texts), -1)
-            yield pd.Series(model.value.score(x))
+            x = np.array([statistics(t.as_py()) for t in texts], float).reshape(len(texts), -1)
+            yield pa.array(model.value.score(x))
 
-    return F.pandas_udf(run, "double").asNondeterministic()(text)
+    return F.arrow_udf(run, "double").asNondeterministic()(text)
