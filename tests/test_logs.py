@@ -1,6 +1,9 @@
 """Launch/event split, archive lines and log rejects."""
 
+import os
+
 from tidepool.operators import logs
+from tidepool.plans.jobs import JobPaths, run_log_job
 from tidepool.sinks.archive import write_archive
 from tidepool.sources.logs import read_log_lines
 
@@ -44,3 +47,15 @@ def test_archive_reads_back_as_the_same_logs(spark, scratch):
     topics = sorted(r.topic for r in logs.split_logs(again).collect())
     assert topics == [logs.EVENT_TOPIC, logs.START_TOPIC]
     assert again.filter("timestamp is null or source_file is null").isEmpty()
+
+
+def test_log_files_give_a_log_per_line_under_their_day(spark, scratch):
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/app.2020-08-27.log", "w", newline="") as f:
+        f.write('{"a":1}\n{"a":1}\r\n{"a":1}\n\n  \n{bad\n')
+    lines = read_log_lines(spark, f"{scratch}/files")
+    run_log_job(spark, lines, JobPaths(f"{scratch}/out", f"{scratch}/ledger"), copies=False)
+    published = spark.read.parquet(f"{scratch}/out/topics").collect()
+    assert [(r.value, r.topic, r.key) for r in published] == [('{"a":1}', logs.EVENT_TOPIC, None)] * 3
+    assert [r.value for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == ["{bad"]
+    assert os.path.isdir(f"{scratch}/out/archive/ingest_date=2020-08-27")

@@ -303,6 +303,13 @@ def order_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "user_dim"))
 
 
+def order_detail_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order, province and share of the order's amount."""
+    return orders.order_detail_wide(
+        cdc.maxwell_snapshot(_records(spark, tables_dir, MAXWELL_TABLE)),
+        read_table(spark, tables_dir, "province_dim"))
+
+
 def purchase_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed-in users per day, and how many of them ordered and paid that day,
     by the local time of the order data."""

@@ -46,14 +46,16 @@ def resume(spark: SparkSession, records: DataFrame, ledger_path: str, group: str
     return from_positions(records, positions)
 
 
-def named_batch(paths: JobPaths, starts: DataFrame) -> JobPaths:
-    """``paths`` with a batch name made from the start of each topic partition
-    (``topic, partition, offset``; as many rows as there are partitions)."""
-    if paths.batch is not None:
-        return paths
+def batch_name(starts: DataFrame) -> str:
+    """A name made from the start of each topic partition (``topic, partition,
+    offset``; as many rows as there are partitions)."""
     places = sorted((str(t), p or 0, o or 0) for t, p, o in starts.collect())
-    digest = hashlib.sha256(repr(places).encode()).hexdigest()[:16]
-    return replace(paths, batch=f"from-{digest}")
+    return f"from-{hashlib.sha256(repr(places).encode()).hexdigest()[:16]}"
+
+
+def named_batch(paths: JobPaths, starts: DataFrame) -> JobPaths:
+    """``paths`` with a batch name, by default that of the batch's start."""
+    return paths if paths.batch is not None else replace(paths, batch=batch_name(starts))
 
 
 def _start(spark: SparkSession, records: DataFrame, paths: JobPaths, group: str,
@@ -96,7 +98,7 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
             raise_on_rejects(rejects)
         accepted = logs.split_logs(recs, start_topic, event_topic)
         write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", paths.batch)
-        (unkeyed(accepted).select("partition", "offset", "topic", "key", "value")
+        (unkeyed(accepted).select("partition", "offset", "timestamp", "topic", "key", "value")
          .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
         rejects.write.mode("overwrite").parquet(paths.part("rejects"))
     finally:
