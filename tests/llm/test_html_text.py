@@ -35,3 +35,18 @@ def test_the_host_decides_where_the_article_is(spark):
     assert got[7] == "short text"
     assert (got[5], got[6], got[8]) == (TEXT, "", "free")
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_only_hidden_elements_are_hidden():
+    for shown in ('style="overflow:hidden"', 'aria-hidden="false"', "title='a hidden gem'", "data-hidden=1"):
+        assert html_text.text_below(f"<body {shown}><p>text</p></body>", None) == "text"
+    for hidden in ("hidden", 'class="x" hidden=""', 'aria-hidden="true"', "HIDDEN"):
+        assert html_text.text_below(f"<body><p>text</p><div {hidden}>gone</div></body>", None) == "text"
+
+
+def test_a_class_word_does_not_drop_the_article():
+    long = "word " * 50
+    assert html_text.text_below(f"<div class='content has-sidebar'><p>{long}</p>"
+                                "<div class='sidebar'>More</div></div>", None) == long.strip()
+    assert html_text.text_below(f"<p>short</p><div class='comments'><article class='comment'>{long}"
+                                "</article></div>", None) == "short"

@@ -22,7 +22,7 @@ from tidepool.llm.staging import join_staged, stage
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 # Elements whose content is not page text.
 OPAQUE = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas",
@@ -54,18 +54,24 @@ def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     words = set(re.split(r"[^a-z]+", " ".join(found.get(k, "")
                                               for k in ("class", "id", "role")).lower()))
     kind = ".".join(sorted(re.sub(r"\d+", "#", found.get("class", "")).split()))
-    return f"{tag}.{kind}" if kind else tag, words - {""}, "hidden" in found
+    return f"{tag}.{kind}" if kind else tag, words - {""}, (
+        "hidden" in found or found.get("aria-hidden", "").lower() == "true")
 
 
 def blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The page's blocks of text in order: container path, text, and how many
-    characters are links. Page furniture is left out.
+    characters are links. Page furniture is left out. An element that only a word
+    names as furniture stays if it holds the article: a heading or element of one, or
+    a class for one, and most of the page's text.
 
     Character references are decoded and white space runs become one space.
     Unclosed tags, comments and elements end with the page.
     """
     found: list[tuple[str, str, int]] = []
-    open_tags: list[tuple[str, str, bool, float]] = []  # tag, path, dropped, article level
+    # Tag, path, dropped, article level, and the elements around that a word names as furniture.
+    open_tags: list[tuple[str, str, bool, float, tuple[int, ...]]] = []
+    named: list[tuple[int, ...]] = []  # those around each block
+    holders: set[int] = set()  # those with an article
     parts: list[str] = []
     links = 0
     html = html or ""
@@ -76,6 +82,7 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         if text:
             path = next((p for t, p, *_ in reversed(open_tags) if t in CONTAINERS), "")
             found.append((path, text, min(links, len(text))))
+            named.append(open_tags[-1][4] if open_tags else ())
         parts.clear()
         links = 0
 
@@ -123,15 +130,24 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         if tag in VOID:
             continue
         name, words, hidden = _describe(tag, match[3] or match[6] or "")
-        _, path, dropped, level = open_tags[-1] if open_tags else ("", "", False, 0)
+        _, path, dropped, level, around = open_tags[-1] if open_tags else ("", "", False, 0, ())
         root = tag in ("html", "body", "main", "article")
         own_header = tag == "header" and level > 0
         level += tag in ("main", "article") or bool(words & ARTICLE_WORDS and tag in CONTAINERS)
-        dropped = dropped or hidden or not root and not own_header and (
-            tag in FURNITURE or tag not in INLINE and bool(words & FURNITURE_WORDS))
-        open_tags.append((tag, f"{path}/{name}" if tag in CONTAINERS else path, dropped, level))
+        dropped = dropped or hidden or not root and not own_header and tag in FURNITURE
+        if not root and not own_header and tag not in INLINE and words & FURNITURE_WORDS:
+            around = (*around, at)
+        if not dropped and (tag in ("h1", "main") or tag == "article" and not words & FURNITURE_WORDS
+                            or ARTICLE_WORDS & set(name.lower().split(".")[1:])):
+            holders.update(around)
+        open_tags.append((tag, f"{path}/{name}" if tag in CONTAINERS else path, dropped, level, around))
     flush()
-    return found
+    sizes: Counter[int] = Counter()
+    for (_, text, linked), elements in zip(found, named, strict=True):
+        sizes.update(dict.fromkeys(elements, len(text) - linked))
+    total = sum(len(text) - linked for _, text, linked in found)
+    kept = {e for e in holders if 2 * sizes[e] > total}
+    return [block for block, elements in zip(found, named, strict=True) if kept.issuperset(elements)]
 
 
 def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
