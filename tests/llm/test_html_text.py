@@ -37,6 +37,16 @@ def test_the_host_decides_where_the_article_is(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_headline_and_lead_stay_with_the_article():
+    body = "<div class='entry-content'><p>" + "word " * 200 + "</p></div>"
+    text = "Headline\nLead\n" + ("word " * 200).strip()
+    for around in ("article", "div class='post'"):
+        page = f"<body><{around}><h1>Headline</h1><p>Lead</p>{body}</{around.split()[0]}></body>"
+        assert html_text.text_below(page, None) == text
+        agreed = html_text.best_container(html_text.blocks(page.replace("<h1>Headline</h1><p>Lead</p>", "")))
+        assert html_text.text_below(page, agreed) == text
+
+
 def test_only_hidden_elements_are_hidden():
     for shown in ('style="overflow:hidden"', 'aria-hidden="false"', "title='a hidden gem'", "data-hidden=1"):
         assert html_text.text_below(f"<body {shown}><p>text</p></body>", None) == "text"

@@ -150,30 +150,48 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
     return [block for block, elements in zip(found, named, strict=True) if kept.issuperset(elements)]
 
 
-def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
-    """A score for each container path of a page: its share of the page's text
-    outside links, more for elements that name an article, and a little more
-    for each level of depth, so that a container with nearly all of the text
-    beats the one around it."""
+def text_sizes(found: list[tuple[str, str, int]]) -> Counter[str]:
+    """Characters outside links in each container path of a page."""
     text: Counter[str] = Counter()
     for path, block, links in found:
         steps = path.split("/")
         for depth in range(2, len(steps) + 1):
             text["/".join(steps[:depth])] += len(block) - links
+    return text
+
+
+def names_article(path: str) -> bool:
+    step = path.rpartition("/")[2]
+    return (re.match("(article|main)([.]|$)", step) is not None
+            or bool(ARTICLE_WORDS & set(re.split("[^a-z]+", step))))
+
+
+def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
+    """A score for each container path of a page: its share of the page's text
+    outside links, more for elements that name an article, and a little more
+    for each level of depth, so that a container with nearly all of the text
+    beats the one around it."""
+    text = text_sizes(found)
     total = max(text.values(), default=0)
     if not total:
         return {}
-    named = lambda step: (re.match("(article|main)([.]|$)", step) is not None
-                          or bool(ARTICLE_WORDS & set(re.split("[^a-z]+", step))))
-    return {path: size / total + 0.3 * named(path.rpartition("/")[2]) + 0.1 * path.count("/")
+    return {path: size / total + 0.3 * names_article(path) + 0.1 * path.count("/")
             for path, size in text.items()}
 
 
+def whole_article(found: list[tuple[str, str, int]], path: str) -> str:
+    """The outermost container around ``path`` that names an article, if it has text
+    that ``path`` lacks, such as a headline or lead; else ``path``."""
+    text, steps = text_sizes(found), path.split("/")
+    around = ("/".join(steps[:depth]) for depth in range(2, len(steps)))
+    return next((p for p in around if names_article(p) and text[p] > text[path]), path)
+
+
 def best_container(found: list[tuple[str, str, int]]) -> str | None:
-    """The path with the highest score; of equals the last in alphabetical
-    order. None for a page without text."""
+    """The path with the highest score, or the article around it; of equals the last
+    in alphabetical order. None for a page without text."""
     own = scores(found)
-    return max(own, key=lambda p: (own[p], p)) if own else None
+    return whole_article(found, max(own, key=lambda p: (own[p], p))) if own else None
 
 
 def text_below(html: str | None, agreed: str | None) -> str:
@@ -181,7 +199,7 @@ def text_below(html: str | None, agreed: str | None) -> str:
     where the page lacks it, one to a line."""
     found = blocks(html)
     inside = lambda root: [b for path, b, _ in found if path == root or path.startswith(f"{root}/")]
-    chosen = inside(agreed) if agreed else []
+    chosen = inside(agreed) and inside(whole_article(found, agreed)) if agreed else []
     if not chosen:
         best = best_container(found)
         chosen = inside(best) if best else [b for _, b, _ in found]
