@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (bpe, fuzzy_lines, html_text, near_duplicates, phrase_index,
+from tidepool.llm import (bpe, fuzzy_lines, html_text, merkle, near_duplicates, phrase_index,
                           quality_model, quality_rules,
-                          repeated_passages, shards, token_counts)
+                          repeated_passages, shards, source_divergence, token_counts,
+                          token_files)
 from tidepool.llm.staging import stage
+from tidepool.session import new_run_dir
 
 SHARDS = {"regions": 3, "racks": 2, "shards_per_rack": 4}
 # Documents that score less are rejected.
@@ -125,3 +127,40 @@ def lines_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     nearly."""
     return fuzzy_lines.drop_repeated_lines(
         read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in the Merkle tree of the table, and the root that
+    the tree would have with the document as it is found later.
+
+    Stands in for a later copy: the documents whose crc32 of the id is divisible
+    by 3 have their text in lower case. ``verified`` is false where that changed
+    a document.
+    """
+    docs = read(spark, tables_dir, "documents")
+    fields = lambda text: [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(fields(F.col("text"))).alias("leaf"),
+                         F.when(altered, merkle.row_digest(fields(merkle.ascii_lower(F.col("text")))))
+                         .alias("changed"))
+    return (merkle.prove(leaves, "doc_id", "lang")
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and digest in the token files, read back from them."""
+    folder = new_run_dir(spark, "token-files")
+    token_files.write_shards(read(spark, tables_dir, "documents"), "doc_id", "text", tokenizer_file(), folder)
+    found = token_files.read_shards(spark, folder).select(
+        F.col("key").alias("doc_id"), "shard", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return (token_files.with_corpus_start(found)
+            .select("doc_id", "start", "n_tokens", "ids_crc32", "shard"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each."""
+    return source_divergence.audit(read(spark, tables_dir, "documents"))

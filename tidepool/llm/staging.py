@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,30 @@ def join_staged(big: DataFrame, staged: DataFrame, on: Column, how: str = "left"
     return big.join(F.broadcast(staged) if small else staged, on, how)
 
 
+def number_in_order(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with their ``place`` in their group (0, 1, 2 and so on in
+    ``order``) and the group's ``total`` of rows. The group must not be null.
+
+    The rows are sorted across the cluster; only the number of each group's rows
+    in each partition is summed up, so a group may hold any share of them.
+    """
+    placed = stage(stage(rows.withColumn("_tie", F.monotonically_increasing_id()))
+                   .repartitionByRange(group, *order, "_tie")
+                   .sortWithinPartitions(group, *order, "_tie").drop("_tie")
+                   .withColumn("_row", F.monotonically_increasing_id())
+                   .withColumn("_part", F.shiftright("_row", 33)))
+    whole = Window.partitionBy("_of")
+    before = whole.orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stage(placed.groupBy(F.col(group).alias("_of"), F.col("_part").alias("_in"))
+                   .agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+                   .select("_of", "_in", "_first", F.sum("_n").over(whole).alias("total"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    return (join_staged(placed, starts, (F.col(group) == F.col("_of")) & (F.col("_part") == F.col("_in")),
+                        "inner")
+            .withColumn("place", F.col("_start") + F.col("_row") - F.col("_first"))
+            .drop("_of", "_in", "_first", "_start", "_row", "_part"))
+
+
 def add_column(df: DataFrame, source: str, column: str, kind: T.DataType,
                prepare: Callable[[], Callable[[object], object]]) -> DataFrame:
     """``df`` with a column computed in Python from ``source``; a column of that
