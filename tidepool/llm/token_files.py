@@ -22,6 +22,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ SHARD_BYTES = 32 << 20
 BATCH_BYTES = 1 << 20
 # Distinct pieces of text whose ids a task remembers.
 KNOWN_PIECES = 400_000
+# It starts anew after so many times as many others.
+FORGET_AFTER = 20
 # Longest piece that is remembered.
 PIECE_CHARS = 40
 # Places in a hash table per key that is still without a slot, and most tables.
@@ -183,24 +186,28 @@ class Shard:
 
 # Encoding -------------------------------------------------------------------
 
+@lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str, width: int) -> Callable[[str], bytes]:
     """A function that encodes whole texts as packed ids, without special tokens.
 
     A text is cut where the tokenizer's split pattern always ends a match, and
     the ids of short pieces are remembered. Texts with rare kinds of white space,
-    for which regular expressions differ, are encoded in one go.
+    for which regular expressions differ, are encoded in one go. A Python worker
+    keeps the function, and what it remembers, for its next tasks.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     known: dict[str, bytes] = {}
+    missed = 0
 
     def packed(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{width}").tobytes()
                 for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(text: str) -> bytes:
+        nonlocal missed
         if OTHER_SPACE.search(text):
             return packed([text])[0]
         pieces = PIECES.findall(text)
@@ -210,9 +217,14 @@ def piece_encoder(tokenizer_json: str, width: int) -> Callable[[str], bytes]:
             ids = dict(zip(new, packed(new), strict=True))
             parts = [ids[piece] if part is None else part
                      for piece, part in zip(pieces, parts, strict=True)]
-            if len(known) + len(ids) > KNOWN_PIECES:
+            # A full memory stays as it is, with the commonest pieces, until the texts
+            # have changed so much that it misses too many.
+            missed += len(ids)
+            if missed > FORGET_AFTER * KNOWN_PIECES:
                 known.clear()
-            known.update((piece, i) for piece, i in ids.items() if len(piece) <= PIECE_CHARS)
+                missed = 0
+            if len(known) < KNOWN_PIECES:
+                known.update((piece, i) for piece, i in ids.items() if len(piece) <= PIECE_CHARS)
         return b"".join(parts)
 
     return encode
