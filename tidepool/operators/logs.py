@@ -20,6 +20,14 @@ EVENT_TOPIC = "LOG_EVENT"
 NOT_JSON = "not_json"
 
 
+# Where a record comes from, besides its topic position: the file of a log line.
+SOURCE_FILE = "source_file"
+
+
+def _file_column(records: DataFrame) -> list[str]:
+    return [SOURCE_FILE] if SOURCE_FILE in records.columns else []
+
+
 def with_log(records: DataFrame, name: str = "_log") -> DataFrame:
     """Adds the parsed log as a VARIANT column (null when not an object)."""
     return with_parsed_object(records, "value", name)
@@ -29,14 +37,15 @@ def split_logs(records: DataFrame, start_topic: str = START_TOPIC,
                event_topic: str = EVENT_TOPIC) -> DataFrame:
     """Accepted logs with the topic each one is published to.
 
-    Keeps the record's position and arrival time; ``value`` is unchanged.
+    Keeps the record's position and arrival time, and for a line of a log file
+    that file; ``value`` is unchanged.
     """
     df = with_log(records)
     return (df.filter(F.col("_log").isNotNull())
             .select("partition", "offset", "timestamp",
                     F.when(present(F.col("_log"), "$.start"), F.lit(start_topic))
                     .otherwise(F.lit(event_topic)).alias("topic"),
-                    "value"))
+                    "value", *_file_column(records)))
 
 
 def log_rejects(records: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def log_rejects(records: DataFrame) -> DataFrame:
     return (with_log(records)
             .filter(F.col("_log").isNull())
             .select("topic", "partition", "offset", "timestamp", "value",
-                    F.lit(NOT_JSON).alias("reject_reason")))
+                    F.lit(NOT_JSON).alias("reject_reason"), *_file_column(records)))
 
 
 def archive_lines(accepted: DataFrame) -> DataFrame:
@@ -52,7 +61,7 @@ def archive_lines(accepted: DataFrame) -> DataFrame:
     return accepted.select(
         "partition", "offset",
         utc_day_of_timestamp(F.col("timestamp")).alias("ingest_date"),
-        stripped(F.col("value")).alias("line"))
+        stripped(F.col("value")).alias("line"), *_file_column(accepted))
 
 
 def event_details(records: DataFrame) -> DataFrame:

@@ -12,16 +12,18 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, dau, dims, logs, offsets
 from tidepool.operators.errors import QUARANTINE, check_mode, raise_on_rejects
 from tidepool.sinks.archive import write_archive
 from tidepool.sinks.docs import append_earlier_docs
+from tidepool.sinks.files import FILES_AT_ONCE, commit_files, unread_files
 from tidepool.sinks.ledger import commit_offsets, read_ledger
 from tidepool.sinks.tables import replace_table
 from tidepool.sinks.topics import unkeyed
+from tidepool.sources.logs import read_log_lines
 from tidepool.sources.topics import distinct_records, from_positions
 
 
@@ -87,24 +89,52 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
     """Archive app logs by arrival day, publish launch and event logs to
     their topics and quarantine malformed records (or, with
     ``on_error="fail"``, fail on the first one before writing anything).
-    Pass ``copies=False`` for records without offsets, such as the lines of log
-    files: each of them counts."""
+
+    Pass ``copies=False`` for the lines of log files: each of them counts. They
+    are written under the name of their file, so reading a file again replaces
+    what it gave before and never touches another file's lines."""
     check_mode(on_error)
-    paths = named_batch(paths, first_offsets(records))
+    if logs.SOURCE_FILE in records.columns and paths.batch is None:
+        batch = F.concat(F.lit("file-"), F.substring(F.sha2(F.col(logs.SOURCE_FILE).cast("binary"), 256), 1, 16))
+    else:
+        batch = F.lit(named_batch(paths, first_offsets(records)).batch)
     recs = (distinct_records(records) if copies else records).persist()
     try:
         rejects = logs.log_rejects(recs)
         if on_error != QUARANTINE:
             raise_on_rejects(rejects)
         accepted = logs.split_logs(recs, start_topic, event_topic)
-        write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", paths.batch)
-        (unkeyed(accepted).select("partition", "offset", "timestamp", "topic", "key", "value")
-         .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
-        rejects.write.mode("overwrite").parquet(paths.part("rejects"))
+        write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", batch)
+        _write_parts(unkeyed(accepted), batch, ["topic"], f"{paths.out_dir}/topics")
+        _write_parts(rejects, batch, [], f"{paths.out_dir}/rejects")
     finally:
         recs.unpersist()
 
 
+def _write_parts(rows: DataFrame, batch: Column, partition_cols: list[str], path: str) -> None:
+    """Write rows under ``batch=<batch>``, replacing only the batches they hold."""
+    (rows.withColumn("batch", batch).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *partition_cols).parquet(path))
+
+
+def run_log_files_job(spark: SparkSession, folder: str, paths: JobPaths,
+                      on_error: str = QUARANTINE, files_at_once: int = FILES_AT_ONCE) -> int:
+    """Run the log job over the files below ``folder`` that are new or have
+    changed since they were read, and return how many there were.
+
+    ``paths.ledger`` lists the files read, each with its size and time of change.
+    A file enters it once its lines are written. After a crash it is read again,
+    which replaces the lines it gave; so is a file that has grown.
+    """
+    done = 0
+    while files := unread_files(spark, folder, paths.ledger, files_at_once):
+        lines = read_log_lines(spark, [f.path for f in files])
+        run_log_job(spark, lines, replace(paths, batch=None), on_error=on_error, copies=False)
+        commit_files(spark, paths.ledger, files)
+        done += len(files)
+    return done
+
+
 def run_dau_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
                 tz: str = "UTC", group: str = "dau_consumer",
                 resume_from_ledger: bool = True, on_error: str = QUARANTINE) -> None:

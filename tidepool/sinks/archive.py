@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_archive(lines: DataFrame, path: str, batch: str = "0") -> None:
+def write_archive(lines: DataFrame, path: str, batch: Column | str = "0") -> None:
     """Write ``ingest_date, line`` rows as text under
     ``ingest_date=<day>/batch=<batch>``.
 
@@ -15,6 +15,6 @@ def write_archive(lines: DataFrame, path: str, batch: str = "0") -> None:
     Each task writes its share of every day it holds: a day is never
     funnelled through one task.
     """
-    (lines.select("ingest_date", F.lit(batch).alias("batch"), "line")
+    (lines.select("ingest_date", (F.lit(batch) if isinstance(batch, str) else batch).alias("batch"), "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date", "batch").text(path))

@@ -18,9 +18,10 @@ from tidepool.functions.json import stripped
 DAY_IN_PATH = r".*(?<![0-9])([0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"
 
 
-def read_log_lines(spark: SparkSession, path: str, topic: str = "app_log",
+def read_log_lines(spark: SparkSession, path: str | list[str], topic: str = "app_log",
                    streaming: bool = False) -> DataFrame:
-    """Log lines under ``path`` (batch, or a stream picking up new files)."""
+    """Log lines under ``path`` (batch, or a stream picking up new files).
+    ``source_file`` names the file of each."""
     reader = spark.readStream if streaming else spark.read
     lines = reader.text(path).where(stripped("value") != "")
     day = F.regexp_extract("_metadata.file_path", DAY_IN_PATH, 1).try_cast("date")
