@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import (compact_object, is_object, is_text, text,
+from tidepool.functions.json import (compact_object, is_object, is_text, json_type, text,
                                      with_parsed_object)
 
 CANAL_PREFIX = "ODS_CANAL_"
@@ -211,6 +211,53 @@ def maxwell_history(records: DataFrame) -> DataFrame:
             .select("table", "id", F.col("ts").alias("valid_from"), "valid_to", "row_json"))
 
 
+# Time that one task sorts at once when looking for changes of type.
+HISTORY_SLICE_MS = 3_600_000
+
+
+def canal_column_history(records: DataFrame) -> DataFrame:
+    """Every column of every source table with its types over time.
+
+    Canal messages carry the types of their table's columns. One row per longest
+    run of messages that agree on a column's type, numbered by ``version``, with
+    the times of its first and last message and their number. Messages without
+    the column neither end a run nor count.
+
+    Runs are found within an hour first and then joined, so a table that changes
+    all the time is not sorted in one task.
+    """
+    m = _msg()
+    types = F.try_variant_get(m, "$.mysqlType", "map<string,variant>")
+    column = ["table", "column_name"]
+    at = ["es", "msg_id", "partition", "offset"]
+    reports = (with_parsed_object(records.select(*RECORD_COLUMNS), "value", "_msg")
+               .where(is_text(m, "$.table") & (json_type(m, "$.es") == "BIGINT"))
+               .select(text(m, "$.table").alias("table"), F.try_variant_get(m, "$.es", "bigint").alias("es"),
+                       F.try_variant_get(m, "$.id", "bigint").alias("msg_id"), "partition", "offset",
+                       F.explode(types).alias("column_name", "_type"))
+               .where(is_text(F.col("_type"), "$"))
+               .withColumns({"type": text(F.col("_type"), "$"),
+                             "_hour": F.floor(F.col("es") / HISTORY_SLICE_MS)}).drop("_type"))
+
+    def runs(rows: DataFrame, by: list[str], order: list[str], **totals: Column) -> DataFrame:
+        """Neighbours of equal type as one row, numbered from 1."""
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        changed = F.when(F.lag("type").over(in_order) == F.col("type"), 0).otherwise(1)
+        return (rows.withColumn("_changed", changed).withColumn("version", F.sum("_changed").over(in_order))
+                .groupBy(*by, "version").agg(F.first("type").alias("type"),
+                                             *[total.alias(name) for name, total in totals.items()]))
+
+    hourly = Window.partitionBy(*column, "_hour").orderBy(*at)
+    # Copies of a record follow each other.
+    copy = F.lag(F.struct(*at)).over(hourly).eqNullSafe(F.struct(*at))
+    pieces = runs(reports.withColumn("_new", ~copy), [*column, "_hour"], at, first_es=F.min("es"),
+                  last_es=F.max("es"), messages=F.count_if("_new"), _first=F.min(F.struct(*at)))
+    whole = runs(pieces.drop("version"), column, ["_first"], first_es=F.min("first_es"),
+                 last_es=F.max("last_es"), messages=F.sum("messages"))
+    return whole.select(*column, F.col("version").cast("int").alias("version"), "type", "first_es",
+                        "last_es", "messages")
+
+
 def plain_number(number: Column) -> Column:
     """The text of a number without an exponent, needless zeros or plus sign:
     equal for equal values, however many digits they have. Null for other text."""

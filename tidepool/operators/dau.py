@@ -158,6 +158,21 @@ def approx_daily_device_counts(start_logs: DataFrame, lg_k: int = SKETCH_LG_K) -
         "dt", F.hll_sketch_estimate("sketch").alias("devices_approx"))
 
 
+def devices_by_every_combination(start_logs: DataFrame,
+                                 dimensions: tuple[str, ...] = ("dt", "ar", "ch", "vc"),
+                                 lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct devices for every combination of the dimensions' values
+    and every subtotal. ``grouped_by`` names the dimensions that a row is for; the
+    others are null. Each log enters one sketch; the subtotals merge sketches."""
+    device = F.concat(F.lit("mid:"), "mid")
+    finest = start_logs.groupBy(*dimensions).agg(F.hll_sketch_agg(device, lg_k).alias("_sketch"))
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    return (finest.cube(*dimensions)
+            .agg(names.alias("grouped_by"), F.hll_union_agg("_sketch").alias("_sketch"))
+            .select("grouped_by", *dimensions,
+                    F.hll_sketch_estimate("_sketch").cast("double").alias("devices_approx")))
+
+
 def hourly_first_launch_counts(dau_rows: DataFrame) -> DataFrame:
     """Devices whose first launch of the day falls in each hour."""
     return dau_rows.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))

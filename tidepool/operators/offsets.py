@@ -7,7 +7,7 @@ row per partition of each consumed topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEDGER_KEY = ["group_id", "topic", "partition_id"]
@@ -36,6 +36,44 @@ def offset_ranges(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"))
 
 
+# Offsets that one task sorts to find where they break off, as a power of two.
+STRETCH_BITS = 20
+
+
+def offset_stretches(records: DataFrame) -> DataFrame:
+    """Each topic partition as alternating stretches of offsets that were
+    ``received`` and that are ``missing``, from its first to its last record.
+
+    Blocks of offsets are sorted apart, so a partition may hold any share of all
+    records; only the stretches that they find are put in order per partition.
+    Copies of a record change nothing.
+    """
+    place = ["topic", "partition"]
+    within = Window.partitionBy(*place, "_block").orderBy("offset")
+    blocks = records.select(*place, "offset", F.shiftright("offset", STRETCH_BITS).alias("_block"))
+
+    def grouped(rows: DataFrame, window, by: list[str], breaks) -> DataFrame:
+        """Neighbouring rows as one stretch, cut where ``breaks`` holds."""
+        cut = rows.withColumn("_cut", F.coalesce(breaks.cast("int"), F.lit(0)))
+        return (cut.withColumn("_run", F.sum("_cut").over(window)).groupBy(*by, "_run")
+                .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+                .drop("_run"))
+
+    pieces = grouped(blocks.withColumns({"from_offset": F.col("offset"), "until_offset": F.col("offset") + 1}),
+                     within, [*place, "_block"], F.col("offset") > F.lag("offset").over(within) + 1)
+    along = Window.partitionBy(*place).orderBy("from_offset")
+    received = grouped(pieces, along, place, F.col("from_offset") > F.lag("until_offset").over(along))
+    following = F.lead("from_offset").over(along)
+    stretch = lambda start, end, status: F.struct(start.alias("from_offset"), end.alias("until_offset"),
+                                                  F.lit(status).alias("status"))
+    both = F.array(stretch(F.col("from_offset"), F.col("until_offset"), "received"),
+                   stretch(F.col("until_offset"), F.col("_next"), "missing"))
+    return (received.withColumn("_next", following).select(*place, F.inline(both))
+            .where("until_offset is not null")
+            .select(*place, "from_offset", "until_offset", "status",
+                    (F.col("until_offset") - F.col("from_offset")).alias("offsets")))
+
+
 def end_offsets(records: DataFrame) -> DataFrame:
     """The exclusive end offset of each topic partition."""
     return records.groupBy("topic", "partition").agg(

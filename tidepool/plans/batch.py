@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators import cdc, dau, dims, docs, funnel, logs, offsets, orders
+from tidepool.operators import cdc, dau, dims, docs, funnel, logs, offsets, orders, sales, visits
 from tidepool.sources.jdbc import rows_as_json
 from tidepool.sources.tables import read_table, table_path
 from tidepool.sources.topics import (distinct_records, first_records, from_positions,
@@ -144,6 +144,16 @@ def doc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.with_fresh_ids(read_table(spark, tables_dir, "dau_docs"))
 
 
+def active_devices_cube(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Estimated active devices by day, area, channel and version, with all subtotals."""
+    return dau.devices_by_every_combination(_start_logs(spark, tables_dir, tz))
+
+
+def app_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each device's visits, separated by more than ``gap_ms`` of silence."""
+    return visits.sessions(visits.device_logs(_logs(spark, tables_dir)), gap_ms)
+
+
 # Topic positions -----------------------------------------------------------
 
 def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +169,11 @@ def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.offset_ranges(_all_records(spark, tables_dir))
 
 
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offsets of each topic partition were received and which are missing."""
+    return offsets.offset_stretches(_all_records(spark, tables_dir))
+
+
 def offset_ledger_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after committing all stored records as one batch."""
     ends = offsets.end_offsets(_all_records(spark, tables_dir))
@@ -239,6 +254,11 @@ def cdc_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.maxwell_history(_records(spark, tables_dir, TWIN_TABLE))
 
 
+def cdc_column_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source table's columns with their types over time."""
+    return cdc.canal_column_history(_records(spark, tables_dir, CANAL_TABLE))
+
+
 def cdc_snapshot_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns on which the Canal and Maxwell snapshots disagree."""
     return cdc.reconcile(cdc_table_snapshot(spark, tables_dir),
@@ -317,6 +337,27 @@ def purchase_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                                _records(spark, tables_dir, MAXWELL_TABLE))
 
 
+def order_turnover_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover by hour, with the day's total so far and that of the day before."""
+    return sales.hourly_turnover(_records(spark, tables_dir, MAXWELL_TABLE))
+
+
+def order_user_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with its buyer's level and gender when it was placed."""
+    return sales.orders_with_user_then(_records(spark, tables_dir, MAXWELL_TABLE),
+                                       read_table(spark, tables_dir, "user_dim"))
+
+
+def order_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the app channel that its buyer used last before it."""
+    return sales.orders_with_channel(_records(spark, tables_dir, MAXWELL_TABLE), _logs(spark, tables_dir))
+
+
+def product_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's displays, views, cart and favourite actions and sales by day."""
+    return sales.product_days(_logs(spark, tables_dir), _records(spark, tables_dir, MAXWELL_TABLE))
+
+
 # Operational database ------------------------------------------------------
 
 def jdbc_query_json(spark: SparkSession, tables_dir: str,
