@@ -27,7 +27,7 @@ ord AS (
          TRY_CAST(json_extract_string(d, '$.province_id') AS BIGINT) AS province_id,
          json_extract_string(d, '$.order_status') AS order_status,
          substr(json_extract_string(d, '$.create_time'), 1, 10) AS create_date,
-         CAST(TRY_CAST(json_extract_string(d, '$.final_total_amount') AS DECIMAL(18,2)) * 100 AS HUGEINT) AS amount
+         CAST(replace(CAST(TRY_CAST(json_extract_string(d, '$.final_total_amount') AS DECIMAL(38,2)) AS VARCHAR), '.', '') AS HUGEINT) AS amount
   FROM latest WHERE tbl = 'order_info' AND type <> 'delete'
 ),
 line AS (
@@ -51,6 +51,7 @@ provinces AS (SELECT id, min(name) AS name FROM province_dim GROUP BY id)
 SELECT s.id, s.order_id, sku_id, sku_name, CAST(order_price AS DECIMAL(38,2)) AS order_price, sku_num,
        user_id, province_id, p.name AS province_name, order_status, create_date,
        CASE WHEN total <> 0 THEN
-         CAST(CAST(amount * so_far // total - amount * (so_far - w) // total AS DECIMAL(36,0)) / 100
+         CAST(CAST(amount // total * w + amount % total * so_far // total
+                   - amount % total * (so_far - w) // total AS DECIMAL(36,0)) / 100
               AS DECIMAL(38,2)) END AS share
 FROM summed s LEFT JOIN ord o ON s.order_id = o.order_id LEFT JOIN provinces p ON o.province_id = p.id
