@@ -54,3 +54,12 @@ def test_rules_for_crossing_tokens():
     assert token_counts.attribute(ends, starts, "first").tolist() == [0, 0, 1]
     assert token_counts.attribute(ends, starts, "last").tolist() == [0, 1, 1]
     assert token_counts.attribute(ends, starts, "most").tolist() == [0, 1, 1]
+
+
+@pytest.mark.parametrize("run", [" ", "\n", " \n", "a", "-", "é"])
+def test_very_long_runs(encoding, run):
+    short = run * (30_000 // len(run))
+    for text in (short, f"x{short}y", f"{short} z {short}"):
+        assert bpe.encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+    text = f"x{run * 3_000_000}y"
+    assert encoding.decode(bpe.encode_text(encoding, text).tolist()) == text

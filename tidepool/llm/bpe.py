@@ -28,6 +28,9 @@ PIECE_CHARS = 200_000
 # space or line end, and never looks back across that place.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
+# White space, as the split pattern knows it, in runs too long for its look ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
+
 
 @lru_cache(maxsize=4)
 def load_encoding(rank_bytes: bytes) -> tiktoken.Encoding:
@@ -54,11 +57,21 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode_text(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """The token ids of ``text`` without special tokens; none for null."""
-    parts = [encoding.encode_to_numpy(piece, disallowed_special=())
-             for piece in safe_pieces(text or "")]
+    text, parts, start = text or "", [], 0
+    for run in LONG_SPACE.finditer(text):
+        # One match of the pattern, which leaves the last character to what follows.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        parts += _encode_pieces(encoding, text[start:run.start()])
+        parts.append(np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32))
+        start = end
+    parts += _encode_pieces(encoding, text[start:])
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def _encode_pieces(encoding: tiktoken.Encoding, text: str) -> list[np.ndarray]:
+    return [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text)]
+
+
 def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
