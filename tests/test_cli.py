@@ -52,3 +52,23 @@ def test_dimension_jobs_replace_the_snapshot_in_place(spark, scratch):
         assert _rows(spark.read.parquet(dim).select(*want.columns)) == _rows(want)
         main(args, spark)  # the same changes again change nothing
         assert _rows(spark.read.parquet(dim).select(*want.columns)) == _rows(want)
+
+
+def test_routed_rows_are_also_published(spark, scratch, monkeypatch):
+    sent = []
+    monkeypatch.setattr("tidepool.sinks.topics.to_kafka",
+                        lambda rows, servers: sent.extend((servers, r.topic, r.key, r.value) for r in rows.collect()))
+    folder = tables("sf0.001")
+    main(["batch", "canal", "--records", f"{folder}/canal_records.parquet", "--out", f"{scratch}/out",
+          "--ledger", f"{scratch}/ledger", "--publish-to", "kafka:9092"], spark)
+    want = [("kafka:9092", r.topic, r.key, r.value) for r in batch.canal_route(spark, folder).collect()]
+    assert sorted(sent) == sorted(want)
+
+
+def test_stream_starts_from_the_ledger_and_commits(spark, scratch):
+    folder = tables("odd")
+    os.makedirs(f"{scratch}/records")
+    shutil.copy(f"{folder}/canal_records.parquet", f"{scratch}/records")
+    main(["stream", "canal", "--records-dir", f"{scratch}/records", "--out", f"{scratch}/out", "--checkpoint",
+          f"{scratch}/ck", "--available-now", "--ledger", f"{scratch}/ledger"], spark)
+    assert read_ledger(spark, f"{scratch}/ledger").where("group_id = 'canal_router'").count() > 0

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import batch
 from tidepool.sinks.topics import to_topic_tables, unkeyed
-from tidepool.sources.topics import distinct_records, first_records, starting_offsets_json
+from tidepool.sources.topics import (distinct_records, first_records, read_records,
+                                     starting_offsets_json)
 
 from .conftest import tables
 from .frames import records
@@ -55,3 +56,27 @@ def test_query_rows_as_json_follow_aliases(spark):
                                "SELECT id, login_name AS login, NULL AS gone FROM {user_dim}")
     row = df.orderBy("id").first()
     assert set(json.loads(row.json)) == {"id", "login"}
+
+
+def test_copies_are_found_by_their_keys_alone(spark, scratch):
+    rows = [(0, n, f"v{n}") for n in range(100)] + [(0, 7, "v7")] * 3 + [(1, 7, "x")]
+    records(spark, rows).repartition(4).write.parquet(f"{scratch}/t")
+    stored = read_records(spark, f"{scratch}/t", spread_out=False)
+    for few_splits in (0, 100):
+        found = distinct_records(stored, few_splits)
+        assert sorted((r.partition, r.offset, r.value) for r in found.collect()) == sorted(set(rows))
+    plan = distinct_records(stored, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan, plan
+
+
+def test_tasks_hold_consecutive_records(spark):
+    recs = distinct_records(records(spark, [(n % 3, n, "v") for n in range(3000)] * 2))
+    held = recs.groupBy(F.spark_partition_id()).agg(
+        F.min(F.struct("partition", "offset")).alias("first"), F.max(F.struct("partition", "offset")).alias("last"))
+    ends = [e for r in held.orderBy("first").collect() for e in (r["first"], r["last"])]
+    assert ends == sorted(ends)
+
+
+def test_partitions_without_a_position_start_at_the_latest_record(spark):
+    pos = spark.createDataFrame([(1, 10)], "partition_id int, topic_offset bigint")
+    assert json.loads(starting_offsets_json(pos, "t", 3)) == {"t": {"0": -1, "1": 10, "2": -1}}

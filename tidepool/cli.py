@@ -23,14 +23,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators.offsets import GROUP_TOPICS, ledger_lookup
 from tidepool.plans import jobs as batch_jobs
 from tidepool.session import build_session
-from tidepool.sources.topics import read_records
+from tidepool.sinks.ledger import read_ledger
+from tidepool.sinks.topics import Publisher, kafka_publisher
+from tidepool.sources.topics import read_records, starting_offsets_json
 from tidepool.streaming import jobs as stream_jobs
 from tidepool.streaming.sources import stream_kafka, stream_records
 
-BATCH_JOBS = ("logs", "dau", "canal", "maxwell", "user-dim", "province-dim")
+BATCH_JOBS = ("logs", "log-files", "dau", "canal", "maxwell", "user-dim", "province-dim")
 LEDGER_JOBS = ("dau", "canal", "maxwell")
+# The consumer group of each stream that can start from the ledger and commit to it.
+STREAM_GROUPS = {"dau": "dau_consumer", "canal": "canal_router", "maxwell": "maxwell_router"}
 STREAM_JOBS = ("logs", "dau", "dau-expiry", "daily-count", "canal", "maxwell")
 
 
@@ -39,10 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="mode", required=True)
     b = sub.add_parser("batch", help="run a batch job over stored records")
     b.add_argument("job", choices=BATCH_JOBS)
-    b.add_argument("--records", required=True, help="stored record table (Parquet)")
+    b.add_argument("--records", required=True,
+                   help="stored record table (Parquet); for log-files the folder of log files")
     b.add_argument("--out", required=True,
                    help="output folder (for a dimension: where the merged table goes)")
-    b.add_argument("--ledger", help="offset ledger table (dau, canal and maxwell jobs)")
+    b.add_argument("--ledger", help="offset ledger (dau, canal and maxwell jobs), or for "
+                   "log-files the ledger of files read")
     b.add_argument("--dim", help="dimension table to merge into (user-dim, province-dim)")
     b.add_argument("--batch", help="name of this batch's output folders (default: made "
                    "from the offsets it starts at)")
@@ -51,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
                    help="read all records instead of resuming from the ledger")
     b.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine",
                    help="set malformed records aside (default) or fail the batch")
+    b.add_argument("--publish-to", help="Kafka servers that the split or routed rows are also sent to")
     s = sub.add_parser("stream", help="start a streaming job")
     s.add_argument("job", choices=STREAM_JOBS)
     src = s.add_mutually_exclusive_group(required=True)
@@ -59,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", help="Kafka topic (with --kafka)")
     s.add_argument("--starting-offsets", default="latest",
                    help="Kafka startingOffsets for a new checkpoint")
+    s.add_argument("--ledger", help="offset ledger to start from and commit to (dau, canal and maxwell)")
+    s.add_argument("--partitions", type=int, default=0,
+                   help="partitions of the Kafka topic; those without a position start at the latest record")
+    s.add_argument("--publish-to", help="Kafka servers that the split or routed rows are also sent to")
     s.add_argument("--out", required=True, help="output folder")
     s.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     s.add_argument("--tz", default="UTC", help="time zone of event days and hours")
@@ -70,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.job == "log-files":
+        if not args.ledger:
+            raise SystemExit("--ledger is required for log-files")
+        batch_jobs.run_log_files_job(
+            spark, args.records, batch_jobs.JobPaths(args.out, args.ledger, publish=_publisher(args)), args.on_error)
+        return
     records = read_records(spark, args.records)
     if args.job in ("user-dim", "province-dim"):
         if not args.dim:
@@ -80,7 +98,7 @@ def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
         return
     if args.job in LEDGER_JOBS and not args.ledger:
         raise SystemExit(f"--ledger is required for {args.job}")
-    paths = batch_jobs.JobPaths(args.out, args.ledger, args.batch)
+    paths = batch_jobs.JobPaths(args.out, args.ledger, args.batch, _publisher(args))
     resume = not args.no_resume
     mode = args.on_error
     if args.job == "logs":
@@ -95,12 +113,26 @@ def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
                                    on_error=mode)
 
 
+def _publisher(args: argparse.Namespace) -> Publisher | None:
+    return kafka_publisher(args.publish_to) if args.publish_to else None
+
+
+def _starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Where a new Kafka stream starts: at its group's positions in the ledger, if any."""
+    group = STREAM_GROUPS.get(args.job)
+    if not args.ledger or not group:
+        return args.starting_offsets
+    positions = ledger_lookup(read_ledger(spark, args.ledger), group, GROUP_TOPICS[group])
+    stored = starting_offsets_json(positions, args.topic, args.partitions)
+    return args.starting_offsets if stored == "latest" else stored
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, bool]:
     """The record stream, and whether it can hold copies of a record."""
     if args.kafka:
         if not args.topic:
             raise SystemExit("--topic is required with --kafka")
-        return stream_kafka(spark, args.topic, args.kafka, args.starting_offsets,
+        return stream_kafka(spark, args.topic, args.kafka, _starting_offsets(spark, args),
                             args.max_per_trigger), False
     return stream_records(spark, args.records_dir,
                           max_files_per_trigger=args.max_per_trigger), True
@@ -109,9 +141,14 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, b
 def start_stream(spark: SparkSession, args: argparse.Namespace) -> list:
     records, copies = _source(spark, args)
     trigger = {"availableNow": True} if args.available_now else None
-    out, ck = args.out, args.checkpoint
+    out, ck, publish = args.out, args.checkpoint, _publisher(args)
+    if args.ledger and args.job not in STREAM_GROUPS:
+        raise SystemExit(f"{args.job} does not use --ledger")
     if args.job == "logs":
-        queries = stream_jobs.start_log_split(records, out, ck, trigger, copies)
+        queries = stream_jobs.start_log_split(records, out, ck, trigger, copies, publish)
+    elif args.job == "dau" and args.ledger:
+        queries = stream_jobs.start_dau_from_ledger(records, f"{out}/index", f"{out}/rejects", ck,
+                                                    args.ledger, args.tz, trigger, copies)
     elif args.job == "dau":
         queries = stream_jobs.start_dau_first_launch(records, f"{out}/index", f"{out}/rejects",
                                                      ck, args.tz, trigger, copies)
@@ -122,9 +159,9 @@ def start_stream(spark: SparkSession, args: argparse.Namespace) -> list:
         queries = stream_jobs.start_dau_daily_count(records, f"{out}/counts", ck, args.tz,
                                                     trigger)
     elif args.job == "canal":
-        queries = stream_jobs.start_canal_route(records, out, ck, trigger, copies)
+        queries = stream_jobs.start_canal_route(records, out, ck, trigger, copies, args.ledger, publish)
     else:
-        queries = stream_jobs.start_maxwell_route(records, out, ck, trigger, copies)
+        queries = stream_jobs.start_maxwell_route(records, out, ck, trigger, copies, args.ledger, publish)
     return queries if isinstance(queries, list) else [queries]
 
 

@@ -22,7 +22,7 @@ from tidepool.sinks.docs import append_earlier_docs
 from tidepool.sinks.files import FILES_AT_ONCE, commit_files, unread_files
 from tidepool.sinks.ledger import commit_offsets, read_ledger
 from tidepool.sinks.tables import replace_table
-from tidepool.sinks.topics import unkeyed
+from tidepool.sinks.topics import Publisher, unkeyed
 from tidepool.sources.logs import read_log_lines
 from tidepool.sources.topics import distinct_records, from_positions
 
@@ -32,10 +32,12 @@ class JobPaths:
     """Where a job writes. ``batch`` names this run's output folders. By default
     the name comes from where the batch starts: a rerun of a batch that failed
     before its commit starts at the same place and overwrites its folders, and
-    the next batch gets folders of its own."""
+    the next batch gets folders of its own. ``publish`` also sends the routed rows
+    on, before the batch's positions are committed."""
     out_dir: str
     ledger: str
     batch: str | None = None
+    publish: Publisher | None = None
 
     def part(self, name: str) -> str:
         return f"{self.out_dir}/{name}/batch={self.batch}"
@@ -107,6 +109,8 @@ def run_log_job(spark: SparkSession, records: DataFrame, paths: JobPaths,
         write_archive(logs.archive_lines(accepted), f"{paths.out_dir}/archive", batch)
         _write_parts(unkeyed(accepted), batch, ["topic"], f"{paths.out_dir}/topics")
         _write_parts(rejects, batch, [], f"{paths.out_dir}/rejects")
+        if paths.publish:
+            paths.publish(unkeyed(accepted))
     finally:
         recs.unpersist()
 
@@ -177,9 +181,11 @@ def _route_job(spark: SparkSession, records: DataFrame, paths: JobPaths, group:
         if on_error != QUARANTINE:
             raise_on_rejects(cdc.rejects(parsed))
         # Each output file holds its rows in source order.
-        (routed.select(*columns).sortWithinPartitions(*order)
-         .write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics")))
+        rows = routed.select(*columns).sortWithinPartitions(*order)
+        rows.write.mode("overwrite").partitionBy("topic").parquet(paths.part("topics"))
         cdc.rejects(parsed).write.mode("overwrite").parquet(paths.part("rejects"))
+        if paths.publish:
+            paths.publish(rows)
         # From the rows processed: the source may hold newer records by now.
         _commit(spark, parsed, paths, group)
     finally:

@@ -7,13 +7,25 @@ one folder per topic, which keeps the records' source position beside them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Sends rows with a topic, a value and perhaps a key to where topics are read.
+Publisher = Callable[[DataFrame], None]
+
+
+def kafka_publisher(bootstrap_servers: str) -> Publisher:
+    """Sends rows to a Kafka cluster."""
+    return lambda rows: to_kafka(rows, bootstrap_servers)
+
+
 def to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
-    """Publish ``topic, key, value`` rows; the topic is chosen per row."""
+    """Publish ``topic, key, value`` rows; the topic is chosen per row. A task
+    sends its rows in their order. A task that is run again sends them again."""
     cols = ["topic", "value"] + (["key"] if "key" in records.columns else [])
     (records.select(*cols).write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).save())

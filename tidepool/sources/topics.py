@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from tidepool.operators.joins import BROADCAST_MAX_ROWS, join_small
+from tidepool.session import checkpoint_root
 
 RECORD_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -34,6 +36,9 @@ RECORD_KEY = ["partition", "offset", "topic"]
 # below this bound and shuffled above it.
 MAX_TOPIC_PARTITIONS = 100_000
 
+# Kafka's number for the end of a partition.
+LATEST = -1
+
 # Scans of fewer splits than this (4 GB at Spark's usual split size) may be
 # spread over the cluster.
 FEW_SPLITS = 32
@@ -93,14 +98,46 @@ def read_kafka(spark: SparkSession, topic: str, bootstrap_servers: str, *,
     )
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, few_splits: int = FEW_SPLITS) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
     A consumer that restarts re-reads records, which land in storage as exact
-    copies; they must count once. This is one hash shuffle on a
-    high-cardinality key, with map-side combining.
+    copies; they must count once. Stored tables of more than ``few_splits`` splits
+    keep their messages where they are: only record keys are shuffled, to find the
+    few that occur again. Smaller ones are dealt out by range. Either way a task
+    holds consecutive records if the files do.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    repeated = None
+    if records.rdd.getNumPartitions() > few_splits:
+        repeated = _repeated_keys(records)
+    if repeated is None:
+        # The range holds all copies of a record, so they are dropped in place.
+        return records.repartitionByRange(*RECORD_KEY[:2]).dropDuplicates(RECORD_KEY)
+    same = [F.col(c) == F.col(f"_{c}") for c in RECORD_KEY]
+    kept = F.col("_kept").isNull() | (F.col("_kept") == F.struct("_file", "_row"))
+    return (records.select("*", *_file_place()).join(F.broadcast(repeated), same, "left")
+            .where(kept).select(*records.columns))
+
+
+def _file_place() -> list[Column]:
+    """Where a stored record lies: a hash of its file's path, and its row there."""
+    return [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
+def _repeated_keys(records: DataFrame) -> DataFrame | None:
+    """The keys of records with copies, and the place of the copy to keep; None if
+    the records come from no file or the list is too long to send to every task."""
+    try:
+        placed = records.select(*RECORD_KEY, *_file_place())
+    except AnalysisException:
+        return None
+    checkpoint_root(records.sparkSession)
+    repeated = (placed.groupBy(*[F.col(c).alias(f"_{c}") for c in RECORD_KEY])
+                .agg(F.min(F.struct("_file", "_row")).alias("_kept"), F.count("*").alias("_copies"))
+                .where("_copies > 1").drop("_copies").checkpoint())
+    return repeated if repeated.count() <= BROADCAST_MAX_ROWS else None
 
 
 def first_records(records: DataFrame, n: int) -> DataFrame:
@@ -140,11 +177,13 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return kept.drop("_pos_partition", "_pos_offset")
 
 
-def starting_offsets_json(positions: DataFrame, topic: str) -> str:
+def starting_offsets_json(positions: DataFrame, topic: str, partitions: int = 0) -> str:
     """Kafka ``startingOffsets`` JSON for a topic from stored positions.
 
     Used to seed a new stream; the positions are one row per partition of
-    one topic, bounded by the topic's partition count.
+    one topic, bounded by the topic's partition count. Kafka wants every
+    partition named: of the first ``partitions`` those without a position start
+    at their latest record.
     """
     rows = positions.select("partition_id", "topic_offset").take(
         MAX_TOPIC_PARTITIONS + 1)
@@ -152,5 +191,5 @@ def starting_offsets_json(positions: DataFrame, topic: str) -> str:
         raise ValueError("more positions than a topic has partitions")
     if not rows:
         return "latest"
-    return json.dumps(
-        {topic: {str(r.partition_id): int(r.topic_offset) for r in rows}})
+    latest = {str(p): LATEST for p in range(partitions)}
+    return json.dumps({topic: latest | {str(r.partition_id): int(r.topic_offset) for r in rows}})
