@@ -1,5 +1,7 @@
 """Main text of pages made up for the test."""
 
+import time
+
 from tidepool.llm import html_text
 
 ARTICLE = ("<article><h1>A &amp;  title</h1><p>First <b>bold</b>\n line<br>goes on &lt;here&gt;."
@@ -60,3 +62,33 @@ def test_a_class_word_does_not_drop_the_article():
                                 "<div class='sidebar'>More</div></div>", None) == long.strip()
     assert html_text.text_below(f"<p>short</p><div class='comments'><article class='comment'>{long}"
                                 "</article></div>", None) == "short"
+
+
+def test_reader_comments_never_stand_for_the_article():
+    comments = "<div class='comments'>" + "".join(
+        f"<div class='comment'><div class='content'><p>{'nice ' * 40}</p></div></div>" for _ in range(9)) + "</div>"
+    for page in (f"<article><h1>Title</h1><p>text</p>{comments}</article>",
+                 f"<article><h1>Title</h1><p>text</p></article>{comments}"):
+        assert html_text.text_below(page, None) == "Title\ntext"
+
+
+def test_forms_go_unless_they_hold_the_page():
+    article = "<article><h1>Title</h1><p>" + "word " * 50 + "</p></article>"
+    text = "Title\n" + ("word " * 50).strip()
+    search = "<form><label>Search</label></form>"
+    assert html_text.text_below(f"<body><form id='aspnetForm'>{article}</form></body>", None) == text
+    assert html_text.text_below(f"<body>{search}{article}{search}</body>", None) == text
+
+
+def test_closed_drawings_hide_nothing():
+    assert html_text.text_below("<p>before <svg width='1' /> after</p><p>x <math/> y</p>", None) == "before after\nx y"
+    assert html_text.text_below("<p>before <svg><text>no</text></svg> after</p>", None) == "before after"
+
+
+def test_deep_nesting_keeps_all_blocks_and_takes_little_time():
+    page = "<div>word " * 5000
+    start = time.process_time()
+    found = html_text.blocks(page)
+    assert [text for _, text, _ in found] == ["word"] * 5000
+    assert html_text.text_below(page, html_text.best_container(found))
+    assert time.process_time() - start < 2

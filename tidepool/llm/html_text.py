@@ -34,18 +34,22 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 # Page furniture, by element and by a word of the class, id or role.
-FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "head"}
+FURNITURE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "head"}
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "contentinfo", "complementary", "cookie", "cookies", "consent", "disqus", "footer",
     "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "respond", "search", "share", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget"}
+COMMENT_WORDS = {"comment", "comments", "disqus", "respond"}
 ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 # An open element of the key is ended by the start of one of the values.
 ENDED_BY = {"li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
             "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
+# Containers nested deeper count as part of the one at this depth.
+MOST_LEVELS = 60
+
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """The generalised name of an element, its naming words, and whether it is
@@ -60,9 +64,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
 
 def blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The page's blocks of text in order: container path, text, and how many
-    characters are links. Page furniture is left out. An element that only a word
-    names as furniture stays if it holds the article: a heading or element of one, or
-    a class for one, and most of the page's text.
+    characters are links. Page furniture is left out. A form, or an element that only a
+    word names as furniture, stays if it holds the article: a heading or element of one,
+    or a class for one, and most of the page's text. Among reader comments only the
+    page's heading or main element is a sign of the article.
 
     Character references are decoded and white space runs become one space.
     Unclosed tags, comments and elements end with the page.
@@ -72,6 +77,8 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
     open_tags: list[tuple[str, str, bool, float, tuple[int, ...]]] = []
     named: list[tuple[int, ...]] = []  # those around each block
     holders: set[int] = set()  # those with an article
+    comments: set[int] = set()  # those with reader comments
+    inside: Counter[str] = Counter()  # open elements by tag
     parts: list[str] = []
     links = 0
     html = html or ""
@@ -80,8 +87,7 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            path = next((p for t, p, *_ in reversed(open_tags) if t in CONTAINERS), "")
-            found.append((path, text, min(links, len(text))))
+            found.append((open_tags[-1][1] if open_tags else "", text, min(links, len(text))))
             named.append(open_tags[-1][4] if open_tags else ())
         parts.clear()
         links = 0
@@ -91,14 +97,15 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         if text and not (open_tags and open_tags[-1][2]):
             text = unescape(text)
             parts.append(text)
-            if any(t == "a" for t, *_ in open_tags):
+            if inside["a"]:
                 links += len(text.strip())
 
     def close(tag: str) -> None:
-        at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-        if at is not None:
+        if inside[tag]:
+            at = next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag)
             if any(t not in INLINE for t, *_ in open_tags[at:]):
                 flush()
+            inside.subtract(t for t, *_ in open_tags[at:])
             del open_tags[at:]
 
     at = 0
@@ -115,32 +122,41 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         if match[1] or match[4]:
             close(tag)
             continue
+        attributes = match[3] or match[6] or ""
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in OPAQUE:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if tag not in INLINE:
-            if open_tags and any(t == "p" for t, *_ in open_tags):
-                close("p")
+            close("p")
             flush()
             if open_tags and tag in ENDED_BY.get(open_tags[-1][0], ()):
-                open_tags.pop()
+                inside[open_tags.pop()[0]] -= 1
         elif tag in ("br", "img", "wbr"):
             add("" if tag == "wbr" else " ")
         if tag in VOID:
             continue
-        name, words, hidden = _describe(tag, match[3] or match[6] or "")
+        name, words, hidden = _describe(tag, attributes)
         _, path, dropped, level, around = open_tags[-1] if open_tags else ("", "", False, 0, ())
         root = tag in ("html", "body", "main", "article")
         own_header = tag == "header" and level > 0
         level += tag in ("main", "article") or bool(words & ARTICLE_WORDS and tag in CONTAINERS)
         dropped = dropped or hidden or not root and not own_header and tag in FURNITURE
-        if not root and not own_header and tag not in INLINE and words & FURNITURE_WORDS:
+        if not root and not own_header and tag not in INLINE and (tag == "form" or words & FURNITURE_WORDS):
             around = (*around, at)
-        if not dropped and (tag in ("h1", "main") or tag == "article" and not words & FURNITURE_WORDS
-                            or ARTICLE_WORDS & set(name.lower().split(".")[1:])):
+            if words & COMMENT_WORDS:
+                comments.add(at)
+        if not dropped and around and (
+                tag in ("h1", "main") or comments.isdisjoint(around)
+                and (tag == "article" and not words & FURNITURE_WORDS
+                     or ARTICLE_WORDS & set(name.lower().split(".")[1:]))):
             holders.update(around)
-        open_tags.append((tag, f"{path}/{name}" if tag in CONTAINERS else path, dropped, level, around))
+        if tag in CONTAINERS and path.count("/") < MOST_LEVELS:
+            path = f"{path}/{name}"
+        open_tags.append((tag, path, dropped, level, around))
+        inside[tag] += 1
     flush()
     sizes: Counter[int] = Counter()
     for (_, text, linked), elements in zip(found, named, strict=True):
@@ -152,11 +168,14 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
 
 def text_sizes(found: list[tuple[str, str, int]]) -> Counter[str]:
     """Characters outside links in each container path of a page."""
-    text: Counter[str] = Counter()
+    own: Counter[str] = Counter()
     for path, block, links in found:
+        own[path] += len(block) - links
+    text: Counter[str] = Counter()
+    for path, size in own.items():
         steps = path.split("/")
         for depth in range(2, len(steps) + 1):
-            text["/".join(steps[:depth])] += len(block) - links
+            text["/".join(steps[:depth])] += size
     return text
 
 
