@@ -106,3 +106,11 @@ def test_long_lines_of_unequal_length_are_found(spark):
     rng = random.Random(7)
     line = [f"w{rng.randrange(10**6)}" for _ in range(805)]
     assert dropped(spark, [" ".join(line), " ".join(line[:400] + line[410:])]) == {1}
+
+
+def test_keys_of_a_line_do_not_depend_on_other_texts(spark):
+    """However often its words occur elsewhere, a line meets others by the same keys."""
+    line = "alpha beta gamma delta epsilon zeta"
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    keys = lambda texts: fuzzy_lines.describe_lines(frame(texts), "doc_id", "text").where("doc = 0").first().sketch
+    assert keys([line]) == keys([line, *(f"alpha beta gamma number{i}" for i in range(4000))])

@@ -2,13 +2,14 @@
 
 Lines are normalised to lower-case words without punctuation. Two are alike if at
 most a fifth of the longer one's words has to be edited. Exact repeats are settled
-first, by digest. Each distinct line is then described by its SKETCH least pairs of
-neighbouring words, in a fixed random order, and lines that have two of those in
-common are compared word by word.
+first, by digest. Each distinct line is then described by its SKETCH least triples of
+neighbouring words, in a fixed order, and lines that have one of those in common are
+compared word by word. Triples of long words come first in the order: these are rare in
+any language, so few unlike lines meet.
 
-An edit touches two pairs of words at most, so alike lines nearly always meet: with
-as many edits as the rule allows, 92 in 100 do at 20 words and more, 97 at 10 words
-and all at 5; with one edit, all do.
+An edit touches three triples at most, so alike lines nearly always meet, and all with
+one edit do. Lines of five words, where an edit can touch all triples, also meet by any
+four of their words.
 
 Everything here is a DataFrame expression.
 """
@@ -24,15 +25,12 @@ from tidepool.session import new_run_dir
 
 # Alike: at most this share of the longer line's words has to be edited.
 MOST_EDITED = 0.2
-# Pairs of words that describe a line.
-SKETCH = 5
-# Pairs of words that are common everywhere come last in the order, so that set
-# phrases bring few unlike lines together. They are found on one text in so many,
-# by a table of so many places: common is what fills its place at least so often
-# and so many times as often as the mean.
-SAMPLED, PLACES, COMMON, ABOVE_MEAN = 64, 1 << 16, 16, 8
-# Of a long line, only so many least pairs are looked up in that table.
-LOOKED_UP = 16
+# Triples of words that describe a line.
+SKETCH = 6
+# Words of fewer letters have both SHORT bits set in their hash, above HASH_BITS others.
+LETTERS = 5
+HASH_BITS = 61
+SOME_SHORT, ALL_SHORT = 1 << 62, 1 << 61
 # Words are compared as single characters, from this many after the first.
 FIRST_CHARACTER, CHARACTERS = 0x100, 0xD700
 
@@ -41,11 +39,9 @@ def line_words(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def word_pairs(hashes: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words, from those of the words."""
-    return F.array_distinct(F.transform(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
-        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1))))
+def word_hash(word: Column) -> Column:
+    rest = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
+    return F.when(F.length(word) < LETTERS, rest.bitwiseOR(F.lit(SOME_SHORT | ALL_SHORT))).otherwise(rest)
 
 
 def hashed_words(lines: DataFrame, *others: str) -> DataFrame:
@@ -57,32 +53,23 @@ def hashed_words(lines: DataFrame, *others: str) -> DataFrame:
     return (lines.select(*others, F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
             .where(F.size("words") > 0)
             .select(*others, F.xxhash64("words").alias("digest"),
-                    F.explode_outer(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes")))
+                    F.explode_outer(F.array(F.transform("words", word_hash))).alias("hashes")))
 
 
-def place_of(pair: Column) -> Column:
-    return pair.bitwiseAND(F.lit(PLACES - 1)).cast("int")
+def sketch(hashes: Column) -> Column:
+    """Keys of a line, of which alike lines have one in common: its least triples of
+    words, and for a short line those of four words."""
+    def triple(a: Column, i: Column) -> Column:
+        b, c = F.get(hashes, i + 1), F.get(hashes, i + 2)
+        return (a.bitwiseOR(b).bitwiseOR(c).bitwiseAND(F.lit(SOME_SHORT))
+                .bitwiseOR(a.bitwiseAND(b).bitwiseAND(c).bitwiseAND(F.lit(ALL_SHORT)))
+                .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b, c), 64 - HASH_BITS)))
 
-
-def common_places(docs: DataFrame, text: str) -> Column:
-    """An array with 1 for each place of the table that a common pair of words falls
-    on, else 0."""
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(SAMPLED)) == 0).select(
-        F.explode_outer(F.split(F.col(text), "\n")).alias("line"))
-    pairs = hashed_words(sample).select(F.explode_outer(word_pairs(F.col("hashes"))).alias("pair"))
-    counts = pairs.where("pair is not null").groupBy(place_of(F.col("pair")).alias("place")).count().collect()
-    least = max(COMMON, ABOVE_MEAN * sum(row["count"] for row in counts) / PLACES)
-    common = {row["place"] for row in counts if row["count"] >= least}
-    return F.split(F.lit(",".join("1" if i in common else "0" for i in range(PLACES))), ",").cast("array<bigint>")
-
-
-def sketch(hashes: Column, common: Column) -> Column:
-    """The least pairs of words of a line, common ones last."""
-    # The flipped sign keeps the order of signed numbers after the shift.
-    few = F.slice(F.sort_array(word_pairs(hashes)), 1, LOOKED_UP)
-    ordered = F.transform(few, lambda h: F.shiftleft(F.get(common, place_of(h)), 62)
-                          .bitwiseOR(F.shiftrightunsigned(h.bitwiseXOR(F.lit(-1 << 63)), 2)))
-    return F.slice(F.sort_array(ordered), 1, SKETCH)
+    triples = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), triple)
+    least = F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH)
+    fours = F.transform(hashes, lambda _, i: F.xxhash64(F.filter(hashes, lambda _, j: j != i)))
+    return (F.when(F.size(hashes) == 4, F.array(F.xxhash64(hashes)))
+            .when(F.size(hashes) == 5, F.array_distinct(F.concat(least, fours))).otherwise(least))
 
 
 def word_codes(hashes: Column) -> Column:
@@ -92,6 +79,24 @@ def word_codes(hashes: Column) -> Column:
         characters, F.pmod(h, F.lit(CHARACTERS)).cast("int"))), "")
 
 
+def word_marks(code: Column) -> Column:
+    """Two numbers in whose bits each word of a line flips one. An edit changes two
+    of the bits at most, so most unlike lines are told apart without their words."""
+    flip = lambda part: F.aggregate(
+        F.transform(F.split(code, ""), lambda c: F.ascii(c)), F.lit(0).cast("long"),
+        lambda marks, c: F.when(c.bitwiseAND(F.lit(64)) == 64 * part, marks.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63))))).otherwise(marks))
+    return F.struct(F.length(code).alias("n"), flip(0).alias("low"), flip(1).alias("high"))
+
+
+def may_be_alike(a: str, b: str) -> Column:
+    """False for lines whose lengths or marks differ by more than alike lines' can."""
+    most = F.floor(MOST_EDITED * F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n")))
+    changed = sum((F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("low", "high")),
+                  F.lit(0))
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (changed <= 2 * most)
+
+
 def describe_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc, number, digest, sketch, code`` for each line with a word, kept as a table
     in the shared folder. Texts are split into words here alone."""
@@ -101,22 +106,20 @@ def describe_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     # Shorter lines are alike only if they are equal.
     fuzzy = (F.size("hashes") + 1) * MOST_EDITED >= 1
     (lines.select("doc", "number", "digest",
-                  F.when(fuzzy, sketch(F.col("hashes"), common_places(docs, text))).alias("sketch"),
+                  F.when(fuzzy, sketch(F.col("hashes"))).alias("sketch"),
                   F.when(fuzzy, word_codes(F.col("hashes"))).alias("code"))
      .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
 def buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, line, least``: digests of lines that have two pairs of words of their
-    sketches in common with another line, and the least digest of the bucket."""
-    both = F.flatten(F.transform("sketch", lambda a, i: F.transform(
-        F.slice("sketch", i + 2, SKETCH), lambda b: F.xxhash64(a, b))))
+    """``bucket, line, least``: digests of lines that have a key of their sketches in
+    common with another line, and the least digest of the bucket."""
     # Copies of a line are settled before the keys are spread.
     distinct = (lines.where("sketch is not null").groupBy(F.col("digest").alias("line"))
                 .agg(F.min("sketch").alias("sketch")))
     # One shuffle serves both uses: the search for shared buckets and the join with them.
-    placed = distinct.select("line", F.explode(both).alias("bucket")).repartition("bucket")
+    placed = distinct.select("line", F.explode("sketch").alias("bucket")).repartition("bucket")
     shared = (placed.groupBy(F.col("bucket").alias("_bucket"))
               .agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least != most"))
     return placed.join(shared, F.col("bucket") == F.col("_bucket")).select("bucket", "line", "least")
@@ -145,14 +148,20 @@ def linked_lines(shared: DataFrame, codes: DataFrame) -> DataFrame:
     to it need no comparison with each other; all other pairs of a bucket are
     compared. So the near copies of one line cost no more than their number.
     """
-    others = shared.where("line != least")
-    near = stage(links(others.select(F.col("least").alias("a"), F.col("line").alias("b")), codes))
+    marks = codes.select("digest", "marks")
+    for end in ("line", "least"):
+        shared = (shared.join(marks.toDF("_d", f"{end}_marks"), F.col(end) == F.col("_d")).drop("_d"))
+    others = stage(shared.where("line != least"))
+    near = stage(links(others.where(may_be_alike("line_marks", "least_marks"))
+                       .select(F.col("least").alias("a"), F.col("line").alias("b")), codes))
     known = stage(join_staged(others, near, (F.col("least") == F.col("a")) & (F.col("line") == F.col("b")))
-                  .select("bucket", "line", F.col("a").isNull().alias("apart")))
-    one = known.where("apart").select("bucket", F.col("line").alias("a"))
-    other = known.select(F.col("bucket").alias("_bucket"), F.col("line").alias("b"), F.col("apart").alias("_apart"))
+                  .select("bucket", "line", F.col("line_marks").alias("marks"), F.col("a").isNull().alias("apart")))
+    one = known.where("apart").select("bucket", F.col("line").alias("a"), F.col("marks").alias("a_marks"))
+    other = known.select(F.col("bucket").alias("_bucket"), F.col("line").alias("b"), F.col("apart").alias("_apart"),
+                         F.col("marks").alias("b_marks"))
     rest = one.join(other, (F.col("bucket") == F.col("_bucket")) & (F.col("a") != F.col("b"))
-                    & (~F.col("_apart") | (F.col("a") < F.col("b")))).select("a", "b")
+                    & (~F.col("_apart") | (F.col("a") < F.col("b")))
+                    & may_be_alike("a_marks", "b_marks")).select("a", "b")
     return connected_components(stage(near.union(links(rest, codes)))).toDF("digest", "group")
 
 
@@ -167,7 +176,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     shared = stage(buckets(lines))
     wanted = stage(shared.select(F.col("line").alias("_line")).distinct())
     codes = stage(join_staged(lines.select("digest", "code"), wanted, F.col("digest") == F.col("_line"), "inner")
-                  .groupBy("digest").agg(F.min("code").alias("code")))
+                  .groupBy("digest").agg(F.min("code").alias("code"))
+                  .withColumn("marks", word_marks(F.col("code"))))
     groups = stage(linked_lines(shared, codes).toDF("_digest", "group"))
     grouped = (join_staged(lines.select("doc", "number", "digest"), groups, F.col("digest") == F.col("_digest"))
                .select("doc", "number", F.coalesce("group", "digest").alias("group")))
