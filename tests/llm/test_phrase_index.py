@@ -62,3 +62,11 @@ def test_proximity_allows_an_inserted_word(spark):
     empty = phrase_index.search(phrase_index.build_index(docs.limit(0), "doc_id", "text"),
                                 bench.limit(0), "item_id", "text")
     assert phrase_index.matches(empty, "doc_id").count() == 0
+
+
+def test_matches_start_no_python_workers(spark):
+    """Those of the search hold whole blocks, and all would run at the same time."""
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id int, text string")
+    index = phrase_index.build_index(docs, "doc_id", "text").localCheckpoint()
+    plan = phrase_index.matches(index, "doc_id")._jdf.queryExecution().toString()
+    assert "InPandas" not in plan and "InArrow" not in plan

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +54,12 @@ def build_index(docs: DataFrame, key: str, text: str) -> DataFrame:
     repeated rows are indexed each.
     """
     key_type = docs.schema[key].dataType
+    span = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
     schema = T.StructType([T.StructField("keys", T.ArrayType(key_type)),
                            T.StructField("n_words", T.ArrayType(T.LongType())),
                            *(T.StructField(c, T.BinaryType())
                              for c in ("terms", "counts", "positions", "covered")),
+                           T.StructField("spans", T.ArrayType(T.ArrayType(span))),
                            T.StructField("items", T.ArrayType(T.ArrayType(T.StringType()))),
                            T.StructField("near", T.ArrayType(T.ArrayType(T.StringType())))])
     arrow_schema = to_arrow_schema(schema)
@@ -78,7 +79,7 @@ def build_index(docs: DataFrame, key: str, text: str) -> DataFrame:
             "keys": keys, "n_words": lengths, "terms": b" ".join(ids),
             "counts": np.bincount(terms, minlength=len(ids)).astype("<i4").tobytes(),
             "positions": (order + shift[order]).astype("<i4").tobytes(),
-            "covered": b"", "items": [[] for _ in keys], "near": [[] for _ in keys]}], arrow_schema)
+            "covered": b"", "spans": [[] for _ in keys], "items": [[] for _ in keys], "near": [[] for _ in keys]}], arrow_schema)
 
     # Arrow batches are read value by value: a task holds Python copies of one
     # block's texts, not of a whole batch.
@@ -185,7 +186,11 @@ def _add_matches(row: dict, phrases: Phrases, slack: int) -> dict:
             np.add.at(edges, start + width, -1)
             covered = covered | (np.cumsum(edges)[:end] > 0)
         found[name] = [sorted(s) for s in sets]
-    return row | found | {"covered": np.packbits(covered.astype(np.uint8)).tobytes()}
+    marks, spans = covered.astype(np.int8), []
+    for at, length, hits in zip(starts, lengths, found["items"], strict=True):
+        edges = np.flatnonzero(np.diff(marks[at:at + length], prepend=0, append=0)) if hits else np.zeros(0, int)
+        spans.append([{"first": int(a), "last": int(b) - 1} for a, b in edges.reshape(-1, 2)])
+    return row | found | {"covered": np.packbits(covered.astype(np.uint8)).tobytes(), "spans": spans}
 
 
 def search(index: DataFrame, items: DataFrame, item_key: str, item_text: str,
@@ -218,27 +223,7 @@ def matches(index: DataFrame, key: str) -> DataFrame:
     """One row per document of a searched index: ``key``, ``n_words``, ``spans``
     (first and last word of each stretch that matches), ``items`` and
     ``near_items`` (found exactly, found with slack)."""
-    schema = T.StructType([
-        T.StructField(key, index.schema["keys"].dataType.elementType),
-        T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(T.StructType([T.StructField("first", T.LongType()),
-                                                         T.StructField("last", T.LongType())]))),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("near_items", T.ArrayType(T.StringType()))])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                covered = np.unpackbits(np.frombuffer(row.covered, np.uint8)).astype(np.int8)
-                at, spans = 0, []
-                for length, hits in zip(row.n_words, row.items, strict=True):
-                    edges = (np.flatnonzero(np.diff(covered[at:at + length], prepend=0, append=0))
-                             if len(hits) else np.zeros(0, int))
-                    spans.append([{"first": int(a), "last": int(b) - 1}
-                                  for a, b in edges.reshape(-1, 2)])
-                    at += length + GAP
-                yield pd.DataFrame({key: pd.Series(list(row.keys), dtype=object),
-                                    "n_words": row.n_words, "spans": spans,
-                                    "items": list(row.items), "near_items": list(row.near)})
-
-    return index.select("keys", "n_words", "covered", "items", "near").mapInPandas(run, schema)
+    # Without Python: its workers would run beside those of the search.
+    one = F.explode(F.arrays_zip("keys", "n_words", "spans", "items", "near")).alias("_d")
+    return index.select(one).select(F.col("_d.keys").alias(key), "_d.n_words", "_d.spans", "_d.items",
+                                    F.col("_d.near").alias("near_items"))
