@@ -96,3 +96,21 @@ def test_funnel_counts_users_once(spark):
     starts = _launches(spark, [("a", "5", 0), ("b", "5", 0), ("a", "6", 0), ("a", "7", 0), ("a", "05", 0),
                                ("a", None, 0), ("a", "5", 1), ("a", None, 2)])
     assert _rows(funnel.daily_funnel(starts, recs)) == [("1970-01-01", 4, 2, 1), ("1970-01-02", 1, 0, 0)]
+
+
+def test_columns_are_told_apart_once_a_run_of_messages(spark):
+    """A message without a column ends no run, a copy counts once, and only messages
+    are sorted before those that agree on all types are one row."""
+    hour = 3_600_000
+    types = [{"a": "int", "b": "text"}, {"a": "int"}, {"b": "text", "a": "int"}, {"a": "bigint", "b": 7},
+             {"a": "int", "b": "text"}]
+    rows = [(0, i, json.dumps({"table": "t", "es": i * hour // 2, "id": i, "mysqlType": t}))
+            for i, t in enumerate(types)]
+    messages = spark.createDataFrame(rows + rows[:2], "partition int, offset bigint, value string")
+    history = cdc.canal_column_history(messages.withColumns({
+        "topic": F.lit("t"), "timestamp": F.timestamp_seconds(F.lit(0))}))
+    assert sorted(tuple(r) for r in history.collect()) == [
+        ("t", "a", 1, "int", 0, hour, 3), ("t", "a", 2, "bigint", 3 * hour // 2, 3 * hour // 2, 1),
+        ("t", "a", 3, "int", 2 * hour, 2 * hour, 1), ("t", "b", 1, "text", 0, 2 * hour, 3)]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Window [") > plan.index("Generate explode(try_variant_get")
