@@ -1,9 +1,11 @@
 """Visits, as-of joins, offset stretches and the device cube on hand-made rows."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators import dau, offsets, visits
+from tidepool.operators import dau, offsets, sales, visits
 from tidepool.operators.joins import as_of
 from tidepool.plans import batch
 
@@ -55,3 +57,18 @@ def test_cube_is_within_five_percent_of_exact_counts(spark, folder):
     assert len(rows) == len(wanted)
     for row in rows:
         assert abs(row.devices_approx - wanted[key(row)]) <= 0.05 * wanted[key(row)], row
+
+
+def test_product_actions_parse_each_log_once(spark):
+    """Items may be quoted or whole numbers with a point; members of other kinds and
+    repeated logs do not count."""
+    item = lambda value, **more: {"item": value, "item_type": "sku_id", **more}
+    logs = [{"ts": 0, "page": item(number, page_id="good_detail")} for number in (12.0, "13", 13.5, "13.0", True)]
+    logs.append({"ts": 0, "page": [1], "displays": [item(5), 3, None, {"item": 5}],
+                 "actions": [item(5, action_id="cart_add", ts=86_400_000), item(5, action_id="other")]})
+    rows = [(0, i, json.dumps(log)) for i, log in enumerate([*logs, logs[1]])]
+    actions = sales.product_actions(spark.createDataFrame(rows, "partition int, offset bigint, value string"), "UTC")
+    assert sorted(tuple(r) for r in actions.collect()) == [
+        ("1970-01-01", 5, 1, 0, 0, 0), ("1970-01-01", 12, 0, 1, 0, 0), ("1970-01-01", 13, 0, 1, 0, 0),
+        ("1970-01-02", 5, 0, 0, 1, 0)]
+    assert actions._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

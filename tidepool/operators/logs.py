@@ -64,13 +64,9 @@ def archive_lines(accepted: DataFrame) -> DataFrame:
         stripped(F.col("value")).alias("line"), *_file_column(accepted))
 
 
-def event_details(records: DataFrame) -> DataFrame:
-    """Event logs unpacked: one row per page view, display, action and error.
-
-    ``kind`` says which, ``pos`` is the place in the log's array (0 for a page
-    or an error) and ``body`` the object itself. Members that are not objects
-    give no row. An action has its own time; everything else has the log's.
-    """
+def event_members(records: DataFrame) -> DataFrame:
+    """Event logs unpacked as in :func:`event_details`, with ``body`` still parsed (a
+    VARIANT) and members that are not objects."""
     log = F.col("_log")
 
     def one(kind: str, path: str) -> Column:
@@ -90,8 +86,18 @@ def event_details(records: DataFrame) -> DataFrame:
                           text(log, "$.common.uid").alias("uid"),
                           text(log, "$.page.page_id").alias("page_id"),
                           integer_text(log, "$.ts").alias("_ts"), F.explode(details).alias("_d"))
-            .filter(F.coalesce(is_object(F.col("_d.body")), F.lit(False))))
+            .filter(F.col("_d.body").isNotNull()))
     own = F.when(F.col("_d.kind") == "action", integer_text(F.col("_d.body"), "$.ts"))
     return rows.select("partition", "offset", "_d.kind", "_d.pos", "mid", "uid", "page_id",
-                       F.coalesce(own, F.col("_ts")).alias("ts"),
-                       F.to_json(F.col("_d.body")).alias("body"))
+                       F.coalesce(own, F.col("_ts")).alias("ts"), "_d.body")
+
+
+def event_details(records: DataFrame) -> DataFrame:
+    """Event logs unpacked: one row per page view, display, action and error.
+
+    ``kind`` says which, ``pos`` is the place in the log's array (0 for a page
+    or an error) and ``body`` the object itself. Members that are not objects
+    give no row. An action has its own time; everything else has the log's.
+    """
+    return (event_members(records).filter(F.coalesce(is_object(F.col("body")), F.lit(False)))
+            .withColumn("body", F.to_json("body")))

@@ -13,7 +13,7 @@ from tidepool.operators.dau import ARRIVAL_ORDER, first_per_key
 from tidepool.operators.dims import SOURCE_UTC_OFFSET, USER_CHANGE_TYPES, USER_TABLE, local_text_to_instant
 from tidepool.operators.funnel import PAYMENT_TABLE
 from tidepool.operators.joins import as_of, moment, with_last_version
-from tidepool.operators.logs import event_details, with_log
+from tidepool.operators.logs import event_members, with_log
 from tidepool.operators.orders import (DETAIL_TABLE, MAXWELL_INSERTS, MONEY, ORDER_TABLE,
                                        first_inserts)
 
@@ -123,15 +123,17 @@ def product_actions(logs: DataFrame, tz: str = SOURCE_UTC_OFFSET) -> DataFrame:
     """``dt, sku_id`` and a 1 in the figure that each row of the event logs counts
     for. Logs of equal text count once; two hashes stand for the text."""
     named = logs.withColumns({"partition": F.hash("value"), "offset": F.xxhash64("value")})
-    rows = with_parsed_object(event_details(named), "body", "_body")
-    body, kind, action = F.col("_body"), F.col("kind"), text(F.col("_body"), "$.action_id")
+    body, found, kind, item = F.col("body"), F.col("_found"), F.col("kind"), text(F.col("body"), "$.item")
+    # A one-element explode: values that are used several times are computed once.
+    rows = (event_members(named).where(text(body, "$.item_type") == "sku_id")
+            .select("partition", "offset", "kind", "pos", "page_id", F.explode(F.array(F.struct(
+                F.col("ts"), F.when(item.rlike(r"\A-?[0-9]+\z"), item.try_cast("bigint")).alias("sku_id"),
+                text(body, "$.action_id").alias("action")))).alias("_found")))
     figures = {"displays": kind == "display", "views": (kind == "page") & (F.col("page_id") == "good_detail"),
-               "cart_adds": (kind == "action") & (action == "cart_add"),
-               "favor_adds": (kind == "action") & (action == "favor_add")}
-    return (rows.where(text(body, "$.item_type") == "sku_id")
-            .select("partition", "offset", "kind", "pos", day_text(F.col("ts"), tz).alias("dt"),
-                    integer_text(body, "$.item").alias("sku_id"),
-                    *[F.coalesce(f.cast("bigint"), F.lit(0)).alias(name) for name, f in figures.items()])
+               "cart_adds": (kind == "action") & (found["action"] == "cart_add"),
+               "favor_adds": (kind == "action") & (found["action"] == "favor_add")}
+    return (rows.select("partition", "offset", "kind", "pos", day_text(found["ts"], tz).alias("dt"), "_found.sku_id",
+                        *[F.coalesce(f.cast("bigint"), F.lit(0)).alias(name) for name, f in figures.items()])
             .where("dt is not null and sku_id is not null").distinct()
             .where(" + ".join(SEEN) + " > 0").select("dt", "sku_id", *SEEN))
 
