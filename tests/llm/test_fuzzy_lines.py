@@ -114,3 +114,16 @@ def test_keys_of_a_line_do_not_depend_on_other_texts(spark):
     frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     keys = lambda texts: fuzzy_lines.describe_lines(frame(texts), "doc_id", "text").where("doc = 0").first().sketch
     assert keys([line]) == keys([line, *(f"alpha beta gamma number{i}" for i in range(4000))])
+
+
+def test_a_quoted_passage_seldom_brings_unlike_lines_together(spark):
+    """200 lines quote the same ten words among thirty of their own: of their 19,900
+    pairs few share a bucket."""
+    rng = random.Random(8)
+    say = lambda n: [f"word{rng.randrange(10**6)}" for _ in range(n)]
+    quoted = say(10)
+    lines = [" ".join([*say(15), *quoted, *say(15)]) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    shared = fuzzy_lines.buckets(fuzzy_lines.describe_lines(df, "doc_id", "text")).select("bucket", "line")
+    pairs = shared.join(shared.toDF("bucket", "other"), "bucket").where("line < other").select("line", "other")
+    assert pairs.distinct().count() < 2000

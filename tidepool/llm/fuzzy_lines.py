@@ -2,20 +2,21 @@
 
 Lines are normalised to lower-case words without punctuation. Two are alike if at
 most a fifth of the longer one's words has to be edited. Exact repeats are settled
-first, by digest. Each distinct line is then described by its SKETCH least triples of
-neighbouring words, in a fixed order, and lines that have one of those in common are
-compared word by word. Triples of long words come first in the order: these are rare in
-any language, so few unlike lines meet.
+first, by digest. Each distinct line is then described by its SKETCH least words, in
+a fixed order, and lines that have KEY_WORDS of those in common are candidates. Long
+words come first in the order: these are rare in any language. As the least words lie
+anywhere in a line, a passage that unlike lines quote seldom brings them together.
 
-An edit touches three triples at most, so alike lines nearly always meet, and all with
-one edit do. Lines of five words, where an edit can touch all triples, also meet by any
-four of their words.
+An edit replaces one of the least words at most, so lines with one or two edits always
+meet unless their words repeat, and those with more edits nearly always.
 
 Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,104 +26,98 @@ from tidepool.session import new_run_dir
 
 # Alike: at most this share of the longer line's words has to be edited.
 MOST_EDITED = 0.2
-# Triples of words that describe a line.
-SKETCH = 6
-# Words of fewer letters have both SHORT bits set in their hash, above HASH_BITS others.
+# Words that describe a line, and how many of them alike lines have in common.
+SKETCH, KEY_WORDS = 6, 4
+# Words of fewer letters have the bit SHORT set in their hash, above all others.
 LETTERS = 5
-HASH_BITS = 61
-SOME_SHORT, ALL_SHORT = 1 << 62, 1 << 61
+SHORT = 1 << 62
 # Words are compared as single characters, from this many after the first.
 FIRST_CHARACTER, CHARACTERS = 0x100, 0xD700
+# Numbers of 64 bits that mark the words of a line.
+MARKS = 8
 
 
 def line_words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
 def word_hash(word: Column) -> Column:
-    rest = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
-    return F.when(F.length(word) < LETTERS, rest.bitwiseOR(F.lit(SOME_SHORT | ALL_SHORT))).otherwise(rest)
-
-
-def hashed_words(lines: DataFrame, *others: str) -> DataFrame:
-    """``digest, hashes`` (of the line, and of each of its words) for each ``line``
-    with a word, beside the columns ``others``."""
-    # One-element explodes: values that are used several times are computed once.
-    # Outer forms: before the others the optimizer puts a filter that would split
-    # every text.
-    return (lines.select(*others, F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
-            .where(F.size("words") > 0)
-            .select(*others, F.xxhash64("words").alias("digest"),
-                    F.explode_outer(F.array(F.transform("words", word_hash))).alias("hashes")))
-
-
-def sketch(hashes: Column) -> Column:
-    """Keys of a line, of which alike lines have one in common: its least triples of
-    words, and for a short line those of four words."""
-    def triple(a: Column, i: Column) -> Column:
-        b, c = F.get(hashes, i + 1), F.get(hashes, i + 2)
-        return (a.bitwiseOR(b).bitwiseOR(c).bitwiseAND(F.lit(SOME_SHORT))
-                .bitwiseOR(a.bitwiseAND(b).bitwiseAND(c).bitwiseAND(F.lit(ALL_SHORT)))
-                .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b, c), 64 - HASH_BITS)))
-
-    triples = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), triple)
-    least = F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH)
-    fours = F.transform(hashes, lambda _, i: F.xxhash64(F.filter(hashes, lambda _, j: j != i)))
-    return (F.when(F.size(hashes) == 4, F.array(F.xxhash64(hashes)))
-            .when(F.size(hashes) == 5, F.array_distinct(F.concat(least, fours))).otherwise(least))
-
-
-def word_codes(hashes: Column) -> Column:
+    rest = F.shiftrightunsigned(F.xxhash64(word), 2)
+    return F.when(F.length(word) < LETTERS, rest.bitwiseOR(F.lit(SHORT))).otherwise(rest)
+
+
+def sketch(words: Column) -> Column:
+    """The least words of a line, by their hashes. Words count once, except in lines
+    that have too few different ones."""
+    def least(hashes: Column) -> Column:
+        different = F.array_distinct(hashes)
+        return F.slice(F.sort_array(F.when(F.size(different) < SKETCH, hashes).otherwise(different)), 1, SKETCH)
+
+    return least(F.transform(words, word_hash))
+
+
+def keys(least: Column) -> Column:
+    """One key for each KEY_WORDS of a line's least words; null where it has fewer."""
+    return F.array_distinct(F.array(*[
+        F.when(F.size(least) > chosen[-1], F.xxhash64(*[F.get(least, F.lit(i)) for i in chosen]))
+        for chosen in combinations(range(SKETCH), KEY_WORDS)]))
+
+
+def word_codes(words: Column) -> Column:
     """One character for each word, so that the edit distance counts words."""
     characters = F.split(F.lit(" ".join(chr(FIRST_CHARACTER + i) for i in range(CHARACTERS))), " ")
-    return F.array_join(F.transform(hashes, lambda h: F.get(
-        characters, F.pmod(h, F.lit(CHARACTERS)).cast("int"))), "")
+    return F.array_join(F.transform(words, lambda w: F.get(
+        characters, F.pmod(F.xxhash64(w), F.lit(CHARACTERS)).cast("int"))), "")
 
 
 def word_marks(code: Column) -> Column:
-    """Two numbers in whose bits each word of a line flips one. An edit changes two
-    of the bits at most, so most unlike lines are told apart without their words."""
+    """Numbers in whose bits each word of a line flips one. An edit changes two of
+    the bits at most, so most unlike lines are told apart without their words."""
     flip = lambda part: F.aggregate(
         F.transform(F.split(code, ""), lambda c: F.ascii(c)), F.lit(0).cast("long"),
-        lambda marks, c: F.when(c.bitwiseAND(F.lit(64)) == 64 * part, marks.bitwiseXOR(
+        lambda marks, c: F.when(F.shiftright(c, 6) % MARKS == part, marks.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63))))).otherwise(marks))
-    return F.struct(F.length(code).alias("n"), flip(0).alias("low"), flip(1).alias("high"))
+    return F.struct(F.length(code).alias("n"), *[flip(part).alias(f"m{part}") for part in range(MARKS)])
 
 
 def may_be_alike(a: str, b: str) -> Column:
     """False for lines whose lengths or marks differ by more than alike lines' can."""
     most = F.floor(MOST_EDITED * F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n")))
-    changed = sum((F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("low", "high")),
+    changed = sum((F.bit_count(F.col(f"{a}.m{part}").bitwiseXOR(F.col(f"{b}.m{part}"))) for part in range(MARKS)),
                   F.lit(0))
     return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (changed <= 2 * most)
 
 
 def describe_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``doc, number, digest, sketch, code`` for each line with a word, kept as a table
+    """``doc, number, digest, sketch, words`` for each line with a word, kept as a table
     in the shared folder. Texts are split into words here alone."""
-    lines = hashed_words(docs.select(F.col(key).alias("doc"), F.posexplode_outer(F.split(F.col(text), "\n"))
-                                     .alias("number", "line")), "doc", "number")
+    # A one-element explode: words are used several times and computed once. Outer
+    # forms: before the others the optimizer puts a filter that would split every text.
+    lines = (docs.select(F.col(key).alias("doc"), F.posexplode_outer(F.split(F.col(text), "\n")).alias("number", "line"))
+             .select("doc", "number", F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
+             .where(F.size("words") > 0))
     path = new_run_dir(docs.sparkSession, "lines")
     # Shorter lines are alike only if they are equal.
-    fuzzy = (F.size("hashes") + 1) * MOST_EDITED >= 1
-    (lines.select("doc", "number", "digest",
-                  F.when(fuzzy, sketch(F.col("hashes"))).alias("sketch"),
-                  F.when(fuzzy, word_codes(F.col("hashes"))).alias("code"))
+    fuzzy = (F.size("words") + 1) * MOST_EDITED >= 1
+    (lines.select("doc", "number", F.xxhash64("words").alias("digest"),
+                  F.when(fuzzy, sketch(F.col("words"))).alias("sketch"),
+                  F.when(fuzzy, F.array_join("words", " ")).alias("words"))
      .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
 def buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, line, least``: digests of lines that have a key of their sketches in
-    common with another line, and the least digest of the bucket."""
+    """``bucket, line, least, most``: digests of lines that have a key in common with
+    another line, and the least and the greatest digest of the bucket."""
     # Copies of a line are settled before the keys are spread.
     distinct = (lines.where("sketch is not null").groupBy(F.col("digest").alias("line"))
                 .agg(F.min("sketch").alias("sketch")))
     # One shuffle serves both uses: the search for shared buckets and the join with them.
-    placed = distinct.select("line", F.explode("sketch").alias("bucket")).repartition("bucket")
+    placed = (distinct.select("line", F.explode(keys(F.col("sketch"))).alias("bucket"))
+              .where("bucket is not null").repartition("bucket"))
     shared = (placed.groupBy(F.col("bucket").alias("_bucket"))
               .agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least != most"))
-    return placed.join(shared, F.col("bucket") == F.col("_bucket")).select("bucket", "line", "least")
+    return placed.join(shared, F.col("bucket") == F.col("_bucket")).select("bucket", "line", "least", "most")
 
 
 def alike(a: Column, b: Column) -> Column:
@@ -144,25 +139,25 @@ def links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
 def linked_lines(shared: DataFrame, codes: DataFrame) -> DataFrame:
     """``digest, group`` for lines that are connected by links.
 
-    Each line is first compared with the least of its bucket. Lines that are alike
-    to it need no comparison with each other; all other pairs of a bucket are
-    compared. So the near copies of one line cost no more than their number.
+    Each line is first compared with two lines of its bucket. Lines that this connects,
+    in whatever buckets, need no comparison with each other; all other pairs of a
+    bucket are compared. So the near copies of one line cost no more than their number.
     """
-    marks = codes.select("digest", "marks")
-    for end in ("line", "least"):
-        shared = (shared.join(marks.toDF("_d", f"{end}_marks"), F.col(end) == F.col("_d")).drop("_d"))
-    others = stage(shared.where("line != least"))
-    near = stage(links(others.where(may_be_alike("line_marks", "least_marks"))
-                       .select(F.col("least").alias("a"), F.col("line").alias("b")), codes))
-    known = stage(join_staged(others, near, (F.col("least") == F.col("a")) & (F.col("line") == F.col("b")))
-                  .select("bucket", "line", F.col("line_marks").alias("marks"), F.col("a").isNull().alias("apart")))
-    one = known.where("apart").select("bucket", F.col("line").alias("a"), F.col("marks").alias("a_marks"))
-    other = known.select(F.col("bucket").alias("_bucket"), F.col("line").alias("b"), F.col("apart").alias("_apart"),
-                         F.col("marks").alias("b_marks"))
-    rest = one.join(other, (F.col("bucket") == F.col("_bucket")) & (F.col("a") != F.col("b"))
-                    & (~F.col("_apart") | (F.col("a") < F.col("b")))
-                    & may_be_alike("a_marks", "b_marks")).select("a", "b")
-    return connected_components(stage(near.union(links(rest, codes)))).toDF("digest", "group")
+    ends = shared.select("line", F.explode(F.array("least", "most")).alias("end")).where("line != end")
+    groups = stage(connected_components(stage(links(ends.toDF("a", "b"), codes))).toDF("_line", "_group"))
+    grouped = (join_staged(shared.select("bucket", "line"), groups, F.col("line") == F.col("_line"))
+               .select("bucket", "line", F.coalesce("_group", "line").alias("group")))
+    mixed = (grouped.groupBy(F.col("bucket").alias("_bucket"))
+             .agg(F.min("group").alias("_least"), F.max("group").alias("_most")).where("_least != _most"))
+    apart = stage(grouped.join(mixed, F.col("bucket") == F.col("_bucket")).select("bucket", "line", "group"))
+    marks = stage(join_staged(codes, stage(apart.select(F.col("line").alias("_line")).distinct()),
+                              F.col("digest") == F.col("_line"), "inner")
+                  .select("digest", word_marks(F.col("code")).alias("marks")))
+    apart = stage(apart.join(marks, F.col("line") == F.col("digest")).select("bucket", "line", "group", "marks"))
+    one, other = apart.toDF("bucket", "a", "a_group", "a_marks"), apart.toDF("_bucket", "b", "b_group", "b_marks")
+    rest = one.join(other, (F.col("bucket") == F.col("_bucket")) & (F.col("a") < F.col("b"))
+                    & (F.col("a_group") != F.col("b_group")) & may_be_alike("a_marks", "b_marks")).select("a", "b")
+    return connected_components(stage(groups.union(links(rest, codes)))).toDF("digest", "group")
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -175,9 +170,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     place = F.struct("doc", "number")
     shared = stage(buckets(lines))
     wanted = stage(shared.select(F.col("line").alias("_line")).distinct())
-    codes = stage(join_staged(lines.select("digest", "code"), wanted, F.col("digest") == F.col("_line"), "inner")
-                  .groupBy("digest").agg(F.min("code").alias("code"))
-                  .withColumn("marks", word_marks(F.col("code"))))
+    codes = stage(join_staged(lines.select("digest", "words"), wanted, F.col("digest") == F.col("_line"), "inner")
+                  .groupBy("digest").agg(F.min(word_codes(F.split("words", " "))).alias("code")))
     groups = stage(linked_lines(shared, codes).toDF("_digest", "group"))
     grouped = (join_staged(lines.select("doc", "number", "digest"), groups, F.col("digest") == F.col("_digest"))
                .select("doc", "number", F.coalesce("group", "digest").alias("group")))
