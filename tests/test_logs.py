@@ -59,3 +59,10 @@ def test_log_files_give_a_log_per_line_under_their_day(spark, scratch):
     assert [(r.value, r.topic, r.key) for r in published] == [('{"a":1}', logs.EVENT_TOPIC, None)] * 3
     assert [r.value for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == ["{bad"]
     assert os.path.isdir(f"{scratch}/out/archive/ingest_date=2020-08-27")
+
+
+def test_archive_is_compressed(spark, scratch):
+    accepted = logs.split_logs(records(spark, START_VALUES))
+    write_archive(logs.archive_lines(accepted), f"{scratch}/archive")
+    files = [name for _, _, names in os.walk(f"{scratch}/archive") for name in names if name.startswith("part-")]
+    assert files and all(name.endswith(".txt.gz") for name in files)

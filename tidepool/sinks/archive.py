@@ -1,4 +1,5 @@
-"""The raw-log archive: one text line per log, one folder per arrival day."""
+"""The raw-log archive: one text line per log, one folder per arrival day.
+Files are compressed; Spark reads them like plain text."""
 
 from __future__ import annotations
 
@@ -17,4 +18,4 @@ def write_archive(lines: DataFrame, path: str, batch: Column | str = "0") -> Non
     """
     (lines.select("ingest_date", (F.lit(batch) if isinstance(batch, str) else batch).alias("batch"), "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date", "batch").text(path))
+     .option("compression", "gzip").partitionBy("ingest_date", "batch").text(path))
