@@ -58,7 +58,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packed token ids of each text, and whether they decode to it."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), "text", rank_file())
+    # Kept in between: each core then needs the Python workers of one step at a time.
+    encoded = stage(bpe.encode(docs.select("doc_id", "text"), "text", rank_file()))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return (bpe.decode(encoded, "token_ids", rank_file())
             .select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",

@@ -19,3 +19,12 @@ def test_stages_keep_the_columns_and_clean_documents(spark):
         assert 0.8 * before.count() <= kept.count() <= before.count()
     out = corpus_pipeline.encode(spark, kept, folder)
     assert out.count() == kept.count() and out.where(~F.col("exact")).count() == 0
+
+
+def test_token_steps_run_one_after_the_other(spark, capsys):
+    """A core that encodes does not decode at the same time."""
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    out = corpus_pipeline.encode(spark, docs, "")
+    out.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert out.where("exact").count() == 2
