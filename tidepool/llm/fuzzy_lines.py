@@ -46,14 +46,11 @@ def word_hash(word: Column) -> Column:
     return F.when(F.length(word) < LETTERS, rest.bitwiseOR(F.lit(SHORT))).otherwise(rest)
 
 
-def sketch(words: Column) -> Column:
+def sketch(hashes: Column) -> Column:
     """The least words of a line, by their hashes. Words count once, except in lines
     that have too few different ones."""
-    def least(hashes: Column) -> Column:
-        different = F.array_distinct(hashes)
-        return F.slice(F.sort_array(F.when(F.size(different) < SKETCH, hashes).otherwise(different)), 1, SKETCH)
-
-    return least(F.transform(words, word_hash))
+    least = F.slice(F.array_distinct(F.sort_array(hashes)), 1, SKETCH)
+    return F.when(F.size(least) < SKETCH, F.slice(F.sort_array(hashes), 1, SKETCH)).otherwise(least)
 
 
 def keys(least: Column) -> Column:
@@ -91,16 +88,17 @@ def may_be_alike(a: str, b: str) -> Column:
 def describe_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc, number, digest, sketch, words`` for each line with a word, kept as a table
     in the shared folder. Texts are split into words here alone."""
-    # A one-element explode: words are used several times and computed once. Outer
+    # One-element explodes: values that are used several times are computed once. Outer
     # forms: before the others the optimizer puts a filter that would split every text.
     lines = (docs.select(F.col(key).alias("doc"), F.posexplode_outer(F.split(F.col(text), "\n")).alias("number", "line"))
              .select("doc", "number", F.explode_outer(F.array(line_words(F.col("line")))).alias("words"))
-             .where(F.size("words") > 0))
+             .where(F.size("words") > 0)
+             .select("*", F.explode_outer(F.array(F.transform("words", word_hash))).alias("hashes")))
     path = new_run_dir(docs.sparkSession, "lines")
     # Shorter lines are alike only if they are equal.
     fuzzy = (F.size("words") + 1) * MOST_EDITED >= 1
     (lines.select("doc", "number", F.xxhash64("words").alias("digest"),
-                  F.when(fuzzy, sketch(F.col("words"))).alias("sketch"),
+                  F.when(fuzzy, sketch(F.col("hashes"))).alias("sketch"),
                   F.when(fuzzy, F.array_join("words", " ")).alias("words"))
      .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
